@@ -1,0 +1,70 @@
+"""Exact recursive EMA as Spark window sums.
+
+`e_0 = x_0`, `e_n = a*x_n + (1-a)*e_(n-1)` has the closed form
+`e_n = sum_i w_i x_i c^(n-i)` with `c = 1-a`, `w_0 = 1`, `w_i = a`.  A single
+running sum of `w_i x_i c^(-i)` overflows after a few thousand rows, so
+rows are cut into blocks of `B` rows where `c^(-B)` stays near `e^300`:
+
+* inside a block, `L_n = c^pos * sum_{block start..n} w_i x_i c^(-pos_i)`
+  is one running-sum window partitioned by (series, block);
+* the carry from earlier blocks is `c^(pos+1) * E` where `E` is the EMA at
+  the end of the previous block.  `E = L_end(previous) + c^B * (older)`,
+  and `c^B < e^-300`, so the older part is below double precision and
+  `E = L_end(previous)` exactly in floating point.
+
+The (series, block) window is clustered by the same hash partitioning as
+the series windows, so it adds a sort, never an exchange.  Series of any
+length are exact; for series shorter than `B` rows there is no carry.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+EXPONENT_BUDGET = 300.0
+
+
+def block_rows(spans) -> int:
+    """Rows per block so that c^(-B) <= e^300 for every span in `spans`."""
+    worst = max(-math.log(1.0 - 2.0 / (s + 1.0)) for s in spans)
+    return max(1, int(EXPONENT_BUDGET / worst))
+
+
+def add_ema(
+    df: DataFrame,
+    value: str,
+    span: int,
+    out: str,
+    partition: list[str],
+    order: list[str | Column],
+    row_index: str,
+    block: int,
+) -> DataFrame:
+    """Add column `out` = EMA(span) of `value` per `partition` in `order`.
+
+    `row_index` must be the 0-based row position within the partition.
+    """
+    alpha = 2.0 / (span + 1.0)
+    c = 1.0 - alpha
+    blk = F.floor(F.col(row_index) / F.lit(block))
+    pos = F.col(row_index) - blk * F.lit(block)
+    weight = F.when(F.col(row_index) == 0, F.lit(1.0)).otherwise(F.lit(alpha))
+    tmp_b, tmp_p, tmp_l = f"__{out}_blk", f"__{out}_pos", f"__{out}_loc"
+    df = df.withColumn(tmp_b, blk).withColumn(tmp_p, pos)
+    in_block = (
+        Window.partitionBy(*partition, tmp_b)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    scaled = weight * F.col(value) * F.pow(F.lit(c), -F.col(tmp_p))
+    df = df.withColumn(tmp_l, F.sum(scaled).over(in_block) * F.pow(F.lit(c), F.col(tmp_p)))
+    before = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.last(F.when(F.col(tmp_p) == block - 1, F.col(tmp_l)), ignorenulls=True).over(before)
+    df = df.withColumn(
+        out,
+        F.col(tmp_l) + F.coalesce(carry * F.pow(F.lit(c), F.col(tmp_p) + 1), F.lit(0.0)),
+    )
+    return df.drop(tmp_b, tmp_p, tmp_l)
