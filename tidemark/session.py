@@ -12,6 +12,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -91,3 +92,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
 
 def null_safe_eq(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
+
+
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(),
+    "timestamp": T.TimestampType(), "date": T.DateType(), "boolean": T.BooleanType(),
+}
+
+
+def flat_schema(ddl: str) -> T.StructType:
+    """StructType of a flat "name type, name type" list, built without a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[typ.lower()]))
+    return T.StructType(fields)

@@ -15,17 +15,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tidemark.session import checkpoint_dir, utc_date
+from tidemark.session import checkpoint_dir, flat_schema, utc_date
 from tidemark.sources.docs import doc_quarantine, flatten_docs
 from tidemark.streaming.store import CommitLog, KeyedStore
 
-DOC_TICK_SCHEMA = StructType.fromDDL(
+DOC_TICK_SCHEMA = flat_schema(
     "item_name string, marketplace_provider string, ts timestamp, category string, spot_price double, "
     "doc_id bigint, received_at timestamp, date date"
 )
-RAW_DOC_SCHEMA = StructType.fromDDL("doc_id bigint, received_at timestamp, body string")
+RAW_DOC_SCHEMA = flat_schema("doc_id bigint, received_at timestamp, body string")
 OUTPUT_COLUMNS = ["item_name", "marketplace_provider", "ts", "category", "spot_price", "doc_id", "received_at"]
 
 
