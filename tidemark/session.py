@@ -107,3 +107,11 @@ def flat_schema(ddl: str) -> T.StructType:
         name, typ = part.split()
         fields.append(T.StructField(name, _SIMPLE_TYPES[typ.lower()]))
     return T.StructType(fields)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
