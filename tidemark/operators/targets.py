@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.enrich import ENRICHED_CTE, enriched_from_tables
 from tidemark.operators.indicators import INDICATORS_CTE, ORDER, feature_frame_from_raw
-from tidemark.session import read_table
+from tidemark.session import checkpoint_dir, read_table
 
 SERIES = ["item_name", "marketplace_provider"]
 HORIZONS = list(range(1, 17))
@@ -141,20 +141,31 @@ def calendar_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_targets_of(f.select(*SERIES, "date", "spot_price"))
 
 
+def split_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Series, category, date and price of the model input table, checkpointed once.
+
+    The split date, the side counts and the labels all read this table; the
+    checkpoint (in the shared checkpoint folder) keeps them from rebuilding
+    ticks, bars, indicators and joins for each of those passes.
+    """
+    checkpoint_dir(spark)
+    return enriched_from_tables(spark, base_dir).select(*SERIES, "category", "date", "spot_price").checkpoint(eager=True)
+
+
 def temporal_split_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = enriched_from_tables(spark, base_dir)
+    df = split_input(spark, base_dir)
     split_date_value(df)
     return split_point(df)
 
 
 def split_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = enriched_from_tables(spark, base_dir)
+    df = split_input(spark, base_dir)
     return split_counts_of(df, split_date_value(df))
 
 
 def labelled_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = enriched_from_tables(spark, base_dir)
-    out = labelled_rows(df.select(*SERIES, "category", "date", "spot_price"), split_date_value(df))
+    df = split_input(spark, base_dir)
+    out = labelled_rows(df, split_date_value(df))
     return out.select("side", *SERIES, "date", "horizon", "target")
 
 
