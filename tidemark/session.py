@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,15 +71,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for a job's written tables."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, "tables", name)
-    if base.startswith("/") or base.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-        return tempfile.mkdtemp(prefix="run-", dir=path.replace("file:", ""))
-    import uuid
-
-    return os.path.join(path, uuid.uuid4().hex)
+    """Path of a fresh folder under the checkpoint folder for a job's written tables.
+
+    Only the path is made up here; Spark creates the folder when it writes,
+    on whatever file system the checkpoint folder lies.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}/run-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's result once to the shared folder and read it back.
+
+    Later steps start from the files, so lost executors cost only their own
+    tasks, and Spark knows the table's true size when it plans joins.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
