@@ -14,10 +14,14 @@ Nothing is shuffled, and a task holds no more than `MAX_OPEN` open windows.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,31 +31,87 @@ from tidemark.session import read_table
 WINDOW = 4096
 END_ID = 2
 MAX_OPEN = 4096
-CACHED_WORDS = 1_000_000
-CHUNK_BYTES = 1 << 20
+CACHED_WORDS = 800_000
+WORDS_AT_ONCE = 1000
+PUNCTUATION = b".,;:!?*%$&#"
+CHUNK_BYTES = 8 << 20
 FLUSH_BYTES = 16 << 20
 
 
 class WordTokenizer:
     """Token ids of whole texts, tokenising each distinct word once.
 
-    Valid for tokenizers that drop white space and never join text across it.
-    Ids come as little-endian unsigned 32-bit numbers.
+    Valid for tokenizers that drop white space, ignore case, and take a run of
+    letters and a run of punctuation apart.  Ids come as little-endian
+    unsigned 32-bit numbers.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.encoder, self.words = Tokenizer.from_file(path), {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        new = list(set().union(*split).difference(self.words))
-        found = self.encoder.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return [b"".join(map(self.words.__getitem__, s)) for s in split]
+        # Tasks share a machine's cores already; the library's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.encoder, self.words, self.parts = Tokenizer.from_file(path), {}, {}
+        self.stop = self.encoder.encode(".", add_special_tokens=False).ids[0]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each of the strings."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        if len(self.words) > CACHED_WORDS:  # keep those that were met first, which are the most common ones
+            self.words, self.parts = (dict(islice(d.items(), len(d) // 2)) for d in (self.words, self.parts))
+        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+        self.learn([w for w in distinct if w not in self.words])
+        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(coded.indices)
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, "<i8", len(ids) + 1)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        return [data[a:b].to_pybytes() if b > a else b"" for a, b in zip(ends, ends[1:])]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Add words: letters and the punctuation after them are looked up apart, as most words repeat but for that."""
+        letters, others, cut = set(), set(), []
+        for w in words:
+            stem = w.rstrip(PUNCTUATION)
+            if stem.decode("utf-8", "replace").isalpha():
+                tail, stem = w[len(stem) :], stem.lower()
+                letters.add(stem)
+                others.add(tail)
+                cut.append((w, stem, tail))
+            else:
+                others.add(w)
+                cut.append((w, w, b""))
+        self.learn_letters(sorted(letters.difference(self.parts)))
+        self.learn_each(others.difference(self.parts))
+        self.parts[b""] = b""
+        self.words.update((w, self.parts[stem] + self.parts[tail]) for w, stem, tail in cut)
+
+    def learn_each(self, parts: Iterable[bytes]) -> None:
+        parts = list(parts)
+        for i in range(0, len(parts), WORDS_AT_ONCE):
+            some = parts[i : i + WORDS_AT_ONCE]
+            found = self.encoder.encode_batch_fast([p.decode("utf-8", "replace") for p in some], add_special_tokens=False)
+            self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, found))
+
+    def learn_letters(self, parts: list[bytes]) -> None:
+        """Many words in one text cost less; full stops between them, which no word has, show where each ends."""
+        for i in range(0, len(parts), WORDS_AT_ONCE):
+            some = parts[i : i + WORDS_AT_ONCE]
+            found = self.encoder.encode_batch_fast([b" . ".join([*some, b""]).decode()], add_special_tokens=False)[0]
+            ids = np.array(found.ids, "<u4")
+            stops = np.flatnonzero(ids == self.stop)
+            if len(stops) != len(some):
+                self.learn_each(some)
+                continue
+            data, ends = ids.tobytes(), (4 * stops).tolist()
+            self.parts.update((p, data[a:b]) for p, a, b in zip(some, [0, *(e + 4 for e in ends)], ends))
+
+
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which outlives the task, unlike the code that came with it."""
+    kept = sys.modules.setdefault("_tidemark_tokenizers", ModuleType("_tidemark_tokenizers")).__dict__
+    if path not in kept:
+        kept[path] = WordTokenizer(path)
+    return kept[path]
 
 
 class Packer:
@@ -127,27 +187,23 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     Repeated rows are packed each for itself; a null id stays null.
     Sequences are full, or as long as a power of two.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     end = np.array([end_id], "<u4").tobytes()
 
     def documents(tokenizer: WordTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        keys, texts, held = [], [], 0
         for b in batches:
-            for key, text in zip(b.column(0).to_pylist(), b.column(1)):
-                keys.append(key)
-                texts.append(text.as_py())
-                held += len(texts[-1])
-                if held > CHUNK_BYTES:
-                    yield from zip(keys, tokenizer.encode(texts))
-                    keys, texts, held = [], [], 0
-        yield from zip(keys, tokenizer.encode(texts))
+            ends = np.cumsum(pc.binary_length(b.column(1)).to_numpy()) // CHUNK_BYTES
+            for part in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(ends)) + 1):
+                if len(part):
+                    some = b.slice(part[0], len(part))
+                    yield from zip(some.column(0).to_pylist(), tokenizer.encode(some.column(1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, sequence, held = Packer(window), TaskContext.get().partitionId() << 33, 0
         out: list[tuple] = []
 
         def windows() -> Iterator[list]:
-            for key, ids in documents(WordTokenizer(tokenizer_path), batches):
+            for key, ids in documents(worker_tokenizer(tokenizer_path), batches):
                 yield from packer.add((key, len(ids) // 4 + 1), ids + end)
             yield from packer.close()
 
