@@ -33,7 +33,11 @@ START = FREQUENT + SUFFIXES
 CONTEXTS = START + 1
 END = 0
 BUCKET_TOKENS = 1_000_000
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
+#: A document's row number is that of its block, then its place there; a block has fewer documents than tokens.
+BLOCK_BITS = 22
+#: How a bucket reports a document's base score, score and known tokens.
+SUM_TYPES = ("<f8", "<f4", "<i4")
 CACHED_WORDS = 500_000
 SWEEPS = 4
 STRENGTH = 1.0
@@ -102,10 +106,11 @@ def deal_tokens(docs: DataFrame, frequent: np.ndarray, buckets: int) -> tuple[Da
     id_type = pa.int64() if kind == "bigint" else pa.string()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 33
+        block = TaskContext.get().partitionId() << 20
         names = ["part", "row", "id", "held_out", "n_tokens", "codes", "bucket", "words", "contexts", "documents"]
         types = [pa.int32(), pa.int64(), id_type, pa.bool_(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
         for rows, ids, lengths in token_blocks(batches, 2):
+            first = block << BLOCK_BITS
             ranks = rank_in(frequent, ids)
             contexts, document = contexts_of(ids, lengths, ranks), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
             common = ranks >= 0
@@ -119,7 +124,7 @@ def deal_tokens(docs: DataFrame, frequent: np.ndarray, buckets: int) -> tuple[Da
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(part):
                     out.append((1, first, None, None, None, None, int(bucket[part[0]]), words[part].tobytes(), place[part].tobytes(), document[part].tobytes()))
-            first += len(rows)
+            block += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     path = work_dir(docs.sparkSession, "tokens")
@@ -231,12 +236,17 @@ class Restaurants:
         return np.log10(total / SWEEPS)
 
 
+def one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The batch's rows, each large, without all of them in memory twice."""
+    return (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))
+
+
 def gather_totals(cells: DataFrame, before: dict, seed: int) -> dict:
     """Totals of all restaurants after one sweep, or after the opening seating of one table a dish."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for row in b.to_pylist():
+            for row in one_by_one(b):
                 r = Restaurants(row, before, seed)
                 if seed:
                     r.sweep()
@@ -286,16 +296,27 @@ def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", tex
 
     def score_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for row in b.to_pylist():
+            for row in one_by_one(b):
                 r = Restaurants(row, totals, SEED + 1)
                 count = np.bincount(r.word, r.count, len(r.words))[r.word]
                 cell, (rows, at) = np.frombuffer(row["cells"], "<i4"), np.unique(np.frombuffer(row["rows"], "<i8"), return_inverse=True)
-                sums = [np.bincount(at, x[cell], len(rows)) for x in (base(count), r.average(), count > 0)]
-                yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(s) for s in sums)], ["row", "base", "score", "known"])
+                sums = [np.bincount(at, x[cell], len(rows)).astype(kind) for x, kind in zip((base(count), r.average(), count > 0), SUM_TYPES)]
+                block, starts = np.unique(rows >> BLOCK_BITS, return_index=True)
+                place = (rows & (1 << BLOCK_BITS) - 1).astype("<i4")
+                parts = [[x[a:b].tobytes() for x in (place, *sums)] for a, b in zip(starts, [*starts[1:], len(rows)])]
+                yield pa.RecordBatch.from_arrays([pa.array(block), *(pa.array(p, pa.binary()) for p in zip(*parts))], ["block", "place", "base", "score", "known"])
+
+    def add_up(group: pa.Table) -> pa.Table:
+        """Each document's sums over all buckets, for one block of documents."""
+        join = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in group[name]])
+        place, at = np.unique(join("place", "<i4"), return_inverse=True)
+        names = ["base", "score", "known"]
+        sums = [np.bincount(at, join(c, kind), len(place)) for c, kind in zip(names, SUM_TYPES)]
+        return pa.table([pa.array(place.astype(np.int64) + (group["block"][0].as_py() << BLOCK_BITS)), *map(pa.array, sums)], ["row", *names])
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for row in b.to_pylist():
+            for row in one_by_one(b):
                 r = Restaurants(row, totals, SEED + 1)
                 code = r.context * FREQUENT + rank_in(frequent, r.words)[r.word]
                 yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(r.average()), pa.array(np.log10(r.parent)[r.word])], ["code", "score", "parent"])
@@ -320,7 +341,7 @@ def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", tex
         names = ["base", "score", "known"]
         return pa.StructArray.from_arrays([pa.array(x, pa.float64()) for x in (zip(*out) if out else [[]] * 3)], names)
 
-    partial = by_bucket.mapInArrow(score_buckets, "row bigint, base double, score double, known double").groupBy("row").agg(*(F.sum(c).alias(c) for c in ("base", "score", "known")))
+    partial = by_bucket.mapInArrow(score_buckets, "block bigint, place binary, base binary, score binary, known binary").groupBy("block").applyInArrow(add_up, "row bigint, base double, score double, known double")
     own = documents.withColumn("own", F.arrow_udf(score_frequent, "base double, score double, known double").asNondeterministic()("codes")).drop("codes")
     both = lambda c: F.col("own")[c] + F.coalesce(c, F.lit(0.0))
     return own.join(partial, "row", "left").select(
