@@ -27,10 +27,10 @@ EXPORT_COLUMNS = [
 
 
 def confidence(p5: Column, p50: Column, p95: Column) -> Column:
-    """clip(1 - (p95 - p5) / p50, 0, 1), p50 = 0 read as 1e-6; null when p50 is null."""
+    """clip(1 - (p95 - p5) / p50, 0, 1), p50 = 0 read as 1e-6; null when a quantile is missing."""
     m = F.when(p50 == 0, F.lit(P50_FLOOR)).otherwise(p50)
     raw = F.lit(1.0) - (p95 - p5) / m
-    return F.when(p50.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), raw)))
+    return F.when(raw.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), raw)))
 
 
 def price_metrics(df: DataFrame, group: list[str], y: str, p: str, base: str) -> DataFrame:
@@ -81,21 +81,15 @@ def return_metrics_of(log: DataFrame) -> DataFrame:
 
 
 def r2_of(df: DataFrame, group: list[str], y: str, p: str) -> DataFrame:
-    """1 - SSE/SST per group.
-
-    SST uses the per-group mean joined back (two-pass form) rather than
-    sum(y^2) - n*mean^2, which cancels badly; the means table has one row per
-    group and is joined by key, so a dominant group is not one task.
-    """
+    """1 - SSE/SST per group in one aggregation; null when all true values are equal."""
     scored = df.where(F.col(y).isNotNull() & F.col(p).isNotNull())
-    means = scored.groupBy(*group).agg(F.avg(y).alias("__mean"))
-    j = scored.join(means, group)
-    agg = j.groupBy(*group).agg(
+    agg = scored.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.pow(F.col(y) - F.col(p), 2)).alias("sse"),
-        F.sum(F.pow(F.col(y) - F.col("__mean"), 2)).alias("sst"),
+        (F.var_pop(y) * F.count(F.lit(1))).alias("sst"),
+        (F.min(y) < F.max(y)).alias("differ"),
     )
-    return agg.select(*group, "n", F.when(F.col("sst") != 0, F.lit(1.0) - F.col("sse") / F.col("sst")).alias("r2"))
+    return agg.select(*group, "n", F.when(F.col("differ"), F.lit(1.0) - F.col("sse") / F.col("sst")).alias("r2"))
 
 
 def export_of(log: DataFrame) -> DataFrame:
@@ -258,7 +252,7 @@ group by bundle_id, horizon"""
 
 FORECAST_CONFIDENCE_SQL = """
 select forecast_id,
-  case when p50 is not null then greatest(0.0, least(1.0, 1 - (p95 - p5) / (case when p50 = 0 then 1e-6 else p50 end))) end as confidence,
+  case when p5 + p50 + p95 is not null then greatest(0.0, least(1.0, 1 - (p95 - p5) / (case when p50 = 0 then 1e-6 else p50 end))) end as confidence,
   p5 > p95 as crossed
 from forecast_log"""
 
@@ -281,7 +275,7 @@ group by bundle_id, horizon"""
 
 R2_SCORE_SQL = """
 select bundle_id, horizon, cast(count(*) as bigint) as n,
-  case when sum((true_price - m) ^ 2) <> 0 then 1 - sum((true_price - p50) ^ 2) / sum((true_price - m) ^ 2) end as r2
+  case when min(true_price) < max(true_price) then 1 - sum((true_price - p50) ^ 2) / sum((true_price - m) ^ 2) end as r2
 from (select *, avg(true_price) over (partition by bundle_id, horizon) as m
       from forecast_log where true_price is not null and p50 is not null)
 group by bundle_id, horizon"""
@@ -289,7 +283,7 @@ group by bundle_id, horizon"""
 FORECAST_EXPORT_SQL = """
 select forecast_id, item_name, marketplace_provider, current_date, cast(current_date + horizon as date) as predicted_date,
   current_price, true_price, p5 as P5, p50 as Prediction_P50, p95 as P95,
-  case when p50 is not null then greatest(0.0, least(1.0, 1 - (p95 - p5) / (case when p50 = 0 then 1e-6 else p50 end))) end as Confidence_Score
+  case when p5 + p50 + p95 is not null then greatest(0.0, least(1.0, 1 - (p95 - p5) / (case when p50 = 0 then 1e-6 else p50 end))) end as Confidence_Score
 from forecast_log"""
 
 QUANTILE_CROSSING_REPORT_SQL = """

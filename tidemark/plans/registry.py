@@ -24,12 +24,14 @@ DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 MICROS_PER_DAY = 86_400_000_000
 INF = float("inf")
 ZONE_SUFFIX = r"(Z|z|[+-]\d{2}:?\d{2})$"
+#: A time with an offset of whole hours, such as `10:00:00+02`.
+HOUR_OFFSET = r":\d{2}(\.\d+)?[+-]\d{2}$"
 
 
 def parse_iso_utc(text: Column) -> Column:
     """ISO-8601 text -> instant; text without an offset is UTC; bad text -> null."""
     t = F.trim(text)
-    zoned = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = F.when(t.rlike(HOUR_OFFSET), F.concat(t, F.lit(":00"))).when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.isNull() | (t == ""), F.lit(None).cast("timestamp")).otherwise(F.try_to_timestamp(zoned))
 
 
