@@ -1,9 +1,8 @@
 """Feature enrichment: daily factors by date, catalog metadata by item name.
 
 Both side tables are dimensions.  The factor table is bounded by the
-calendar; the metadata table grows with the catalog, so each is broadcast
-only after its row count is checked (`broadcast_if_small`), otherwise the
-join shuffles.  Joining on item_name is skew-safe: the feature table has at
+calendar; the metadata table grows with the catalog, so Spark chooses the
+join by its size.  Joining on item_name is skew-safe: the feature table has at
 most one row per (item, marketplace, day).
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.indicators import FEATURE_COLUMNS, INDICATORS_CTE, feature_frame_from_raw
-from tidemark.session import broadcast_if_small, read_table
+from tidemark.session import read_table
 from tidemark.sources.catalog import CATALOG_CTE, METADATA_COLUMNS, metadata_from_catalog
 from tidemark.sources.factors import FACTORS_CTE, daily_factors_of, medians_as_values
 
@@ -36,7 +35,7 @@ ENRICHED_COLUMNS = FEATURE_COLUMNS + ["liquidity_vol", "players"] + METADATA_COL
 
 def attach_factors(features: DataFrame, liquidity: DataFrame, players: DataFrame) -> DataFrame:
     """Left-join the filled daily factors; dates outside their span get the medians."""
-    factors = broadcast_if_small(daily_factors_of(liquidity, players))
+    factors = daily_factors_of(liquidity, players)
     med_liq, med_ply = medians_as_values(liquidity, players)
     joined = features.join(factors, "date", "left")
     return joined.withColumn(
@@ -46,7 +45,7 @@ def attach_factors(features: DataFrame, liquidity: DataFrame, players: DataFrame
 
 def attach_metadata(features: DataFrame, metadata: DataFrame) -> DataFrame:
     """Left-join metadata on exact item_name; unmatched rows get defaults and matched=false."""
-    meta = broadcast_if_small(metadata.withColumn("__matched", F.lit(True)))
+    meta = metadata.withColumn("__matched", F.lit(True))
     base = features.drop(*[c for c in METADATA_COLUMNS if c in features.columns])
     joined = base.join(meta, "item_name", "left")
     out = joined.withColumn("matched", F.coalesce(F.col("__matched"), F.lit(False))).drop("__matched")

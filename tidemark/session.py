@@ -90,19 +90,6 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast hint only after counting the side; larger sides shuffle.
-
-    Used for dimension tables (dates, catalog) whose size is not fixed by
-    construction.  The count is a cheap job on a dimension table.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def null_safe_eq(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
-
 _SIMPLE_TYPES = {
     "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(),
     "timestamp": T.TimestampType(), "date": T.DateType(), "boolean": T.BooleanType(),
