@@ -208,6 +208,20 @@ def quantile_crossing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return crossing_report_of(_log(spark, base_dir))
 
 
+def drift_of(log: DataFrame) -> DataFrame:
+    """Median percentage error per bundle and month, next to the bundle's month before."""
+    error = F.abs(F.col("true_price") - F.col("p50")) / F.abs("true_price") * 100
+    months = log.where("p50 is not null and true_price != 0").groupBy("bundle_id", F.trunc("predicted_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.median(error).alias("median_error")
+    )
+    before = F.lag("median_error").over(Window.partitionBy("bundle_id").orderBy("month"))
+    return months.withColumn("previous_error", before).withColumn("grew", F.coalesce(F.col("median_error") > F.col("previous_error"), F.lit(False)))
+
+
+def forecast_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drift_of(read_table(spark, base_dir, "forecast_log"))
+
+
 def naive_forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     from tidemark.operators.indicators import feature_frame_from_raw
 
@@ -338,3 +352,11 @@ f as (
 )
 select coalesce(a.date, f.date) as date, a.actual, f.p5, f.p50, f.p95
 from a full outer join f on a.date = f.date"""
+
+FORECAST_DRIFT_SQL = """
+with months as (
+  select bundle_id, cast(date_trunc('month', predicted_date) as date) as month, count(*) as n,
+    median(abs(true_price - p50) / abs(true_price) * 100) as median_error
+  from forecast_log where p50 is not null and true_price <> 0 group by 1, 2)
+select *, lag(median_error) over w as previous_error, coalesce(median_error > lag(median_error) over w, false) as grew
+from months window w as (partition by bundle_id order by month)"""
