@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import read_table
+from tidemark.session import read_table, store, utc_date
+from tidemark.sources.ticks import CLEAN_TICKS_CTE, clean_ticks
 
 QUANTILES = [(0.05, "p5"), (0.5, "p50"), (0.95, "p95")]
 RETURN_EPS = 2.220446049250313e-16
@@ -114,6 +115,22 @@ def write_export(export: DataFrame, out_dir: str) -> None:
     export.write.mode("overwrite").parquet(os.path.join(out_dir, "table"))
 
 
+def settle(log: DataFrame, clean: DataFrame) -> DataFrame:
+    """The forecast log with the true price filled in where the predicted day's market price has arrived.
+
+    Adds observed_price (latest clean tick of the predicted day) and
+    newly_settled.  A stored true price is never changed.
+    """
+    key = ["item_name", "marketplace_provider", "predicted_date"]
+    observed = clean.withColumn("predicted_date", utc_date("ts")).groupBy(*key).agg(
+        F.max_by("spot_price", F.struct("ts", "tick_id")).alias("observed_price")
+    )
+    joined = log.join(observed, key, "left")
+    return joined.withColumn("newly_settled", F.col("true_price").isNull() & F.col("observed_price").isNotNull()).withColumn(
+        "true_price", F.coalesce("true_price", "observed_price")
+    )
+
+
 def crossing_report_of(log: DataFrame) -> DataFrame:
     lo = F.least("p5", "p95")
     hi = F.greatest("p5", "p95")
@@ -218,6 +235,12 @@ def drift_of(log: DataFrame) -> DataFrame:
     return months.withColumn("previous_error", before).withColumn("grew", F.coalesce(F.col("median_error") > F.col("previous_error"), F.lit(False)))
 
 
+def settle_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settle the stored forecasts, keep the settled log in the shared folder and report each forecast."""
+    settled = settle(read_table(spark, base_dir, "forecast_log"), clean_ticks(read_table(spark, base_dir, "price_ticks")))
+    return store(settled, "settled_forecasts").select("forecast_id", "observed_price", "true_price", "newly_settled")
+
+
 def forecast_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift_of(read_table(spark, base_dir, "forecast_log"))
 
@@ -360,3 +383,11 @@ with months as (
   from forecast_log where p50 is not null and true_price <> 0 group by 1, 2)
 select *, lag(median_error) over w as previous_error, coalesce(median_error > lag(median_error) over w, false) as grew
 from months window w as (partition by bundle_id order by month)"""
+
+SETTLE_FORECASTS_SQL = f"""with recursive {CLEAN_TICKS_CTE},
+observed as (
+  select item_name, marketplace_provider, cast(timezone('UTC', ts) as date) as predicted_date, arg_max(spot_price, (ts, tick_id)) as p
+  from clean_ticks group by all
+)
+select forecast_id, p, coalesce(true_price, p), true_price is null and p is not null
+from forecast_log left join observed using (item_name, marketplace_provider, predicted_date)"""

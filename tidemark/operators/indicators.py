@@ -12,7 +12,9 @@ Warm-up: a k-row window is null until k rows exist.  The longest is the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.operators.bars import BARS_CTE, SERIES, filled_series_from_raw
@@ -151,26 +153,28 @@ def add_all_indicators(filled: DataFrame) -> DataFrame:
     return df
 
 
-def feature_frame_of(filled: DataFrame) -> DataFrame:
-    """Bars with the fifteen indicators; warm-up rows (any null indicator) removed."""
+def feature_frame_of(filled: DataFrame, own: dict[str, Callable[[WindowSpec], Column]] | None = None) -> DataFrame:
+    """Bars with the fifteen indicators; warm-up rows (any null indicator) removed.
+
+    `own` adds a user's indicators: each name maps to a function that takes the
+    series window (rows of one series in date order) and returns the column.
+    """
+    own = own or {}
+    clash = sorted(set(own) & set(FEATURE_COLUMNS))
+    if clash:
+        raise ValueError(f"indicator names already taken: {clash}")
     df = add_all_indicators(filled).withColumn("trend_duration", F.col("trend_duration").cast("double"))
-    cond = None
-    for c in INDICATOR_COLUMNS:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df.where(cond).select(*FEATURE_COLUMNS)
+    df = df.select("*", *[indicator(series_window()).alias(name) for name, indicator in own.items()])
+    return df.dropna(subset=[*INDICATOR_COLUMNS, *own]).select(*FEATURE_COLUMNS, *own)
 
 
-def feature_frame_from_raw(raw_ticks: DataFrame) -> DataFrame:
-    return feature_frame_of(filled_series_from_raw(raw_ticks))
+def feature_frame_from_raw(raw_ticks: DataFrame, own: dict[str, Callable[[WindowSpec], Column]] | None = None) -> DataFrame:
+    return feature_frame_of(filled_series_from_raw(raw_ticks), own)
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def _indicators(spark: SparkSession, base_dir: str) -> DataFrame:
-    return add_all_indicators(filled_series_from_raw(read_table(spark, base_dir, "price_ticks")))
-
-
 def sma_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     df = add_sma(with_row_index(filled_series_from_raw(read_table(spark, base_dir, "price_ticks"))))
     return df.select(*SERIES, "date", "sma_3", "sma_7", "sma_14")
@@ -211,10 +215,6 @@ def feature_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_frame_from_raw(read_table(spark, base_dir, "price_ticks"))
 
 
-def write_feature_frame(features: DataFrame, path: str) -> None:
-    features.write.mode("overwrite").partitionBy("date").parquet(path)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The EMA reference is a recursive CTE, independent of the closed form above.
 

@@ -110,6 +110,23 @@ def price_outliers_of(clean: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def series_skew_of(bars: DataFrame) -> DataFrame:
+    """Ticks and bars of every series, their shares of all, and the same for its whole item."""
+    per = bars.groupBy(*SERIES_KEYS).agg(F.sum("n_ticks").alias("ticks"), F.count(F.lit(1)).alias("bars"))
+    items = per.groupBy("item_name").agg(F.sum("ticks").alias("item_ticks"), F.sum("bars").alias("item_bars"))
+    total = items.agg(
+        F.sum("item_ticks").alias("ticks"), F.sum("item_bars").alias("bars"),
+        F.min_by("item_name", F.struct(-F.col("item_ticks"), "item_name")).alias("busiest"),
+    ).first()
+    return per.join(items, "item_name").select(
+        *SERIES_KEYS, "ticks", "bars",
+        (F.col("ticks") / F.lit(total["ticks"])).alias("tick_share"), (F.col("bars") / F.lit(total["bars"])).alias("bar_share"),
+        (F.col("item_ticks") / F.lit(total["ticks"])).alias("item_tick_share"),
+        (F.col("item_bars") / F.lit(total["bars"])).alias("item_bar_share"),
+        (F.col("item_name") == F.lit(total["busiest"])).alias("busiest"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -142,6 +159,11 @@ def hot_series_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_series_of(filled_series_from_raw(raw), busiest_item(clean_ticks(raw)))
 
 
+def hot_series_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of ticks and bars held by each series, to size the salting of busy items."""
+    return series_skew_of(bars_from_raw(read_table(spark, base_dir, "price_ticks")))
+
+
 def tick_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = _clean(spark, base_dir)
     return price_outliers_of(clean, daily_bars_from_clean(clean))
@@ -225,3 +247,12 @@ select b.category, b.item_name, b.marketplace_provider, first_date, last_date, c
   cast(coalesce(feature_rows, 0) as bigint) as feature_rows, coalesce(feature_rows, 0) >= 9 as modelable
 from b left join k using (category, item_name, marketplace_provider)
 left join f using (category, item_name, marketplace_provider)"""
+
+HOT_SERIES_SKEW_REPORT_SQL = f"""with recursive {BARS_CTE},
+per as (select category, item_name, marketplace_provider, sum(n_ticks) as ticks, count(*) as bars from daily_bars group by all),
+items as (select item_name, sum(ticks) as t, sum(bars) as b from per group by all)
+select category, item_name, marketplace_provider, cast(ticks as bigint), bars,
+       ticks / (select sum(t) from items), bars / (select sum(b) from items),
+       t / (select sum(t) from items), b / (select sum(b) from items),
+       item_name = (select item_name from items order by t desc, item_name limit 1)
+from per join items using (item_name)"""
