@@ -1,12 +1,12 @@
-"""Merged tick store fed by JSON price documents, batch-incremental or streaming.
+"""Merged tick store fed by JSON price documents as a stream.
 
-Each arriving batch of documents is flattened (`flatten_docs`), bad
-documents are appended to a quarantine table, and the kept points are
-upserted into a store keyed by (item_name, marketplace_provider, ts) in
-which the latest delivered document wins (ties to the larger doc_id).  The
-upsert is idempotent and order-independent (see `store.KeyedStore`), so a
-redelivered document changes only doc_id/received_at, a rerun of a batch
-changes nothing, and a restarted stream resumes after its last commit.
+Each arriving batch of documents is flattened (`flatten_docs`), rejected
+documents and values go to quarantine tables with their reason, and the
+kept points are upserted into a store keyed by (item_name,
+marketplace_provider, ts) in which the latest delivered document wins (ties
+to the larger doc_id).  Merging a batch again changes neither the store nor
+the quarantine, so a stream that restarts after a stop loses and repeats
+nothing.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_dir, flat_schema, utc_date
+from tidemark.session import checkpoint_dir, flat_schema, path_exists, utc_date
 from tidemark.sources.docs import doc_quarantine, flatten_docs
-from tidemark.streaming.store import CommitLog, KeyedStore
+from tidemark.streaming.store import KeyedStore
 
 DOC_TICK_SCHEMA = flat_schema(
     "item_name string, marketplace_provider string, ts timestamp, category string, spot_price double, "
@@ -37,40 +36,31 @@ class DocTickStore:
             key=["item_name", "marketplace_provider", "ts"], rank=["received_at", "doc_id"], largest=True,
         )
         self.quarantine_path = os.path.join(root, "rejected_docs")
-        self.commits = CommitLog(spark, os.path.join(root, "_commits"))
+        self.rejected_points_path = os.path.join(root, "rejected_points")
 
-    def apply(self, batch_id: int, docs: DataFrame) -> bool:
-        last = self.commits.last()
-        if last is not None and batch_id <= last:
-            return False
-        bad_docs, _ = doc_quarantine(docs)
-        bad_docs.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append").parquet(self.quarantine_path)
+    def _set_aside(self, rejected: DataFrame, path: str) -> None:
+        """Append the rows that the quarantine does not hold yet."""
+        if path_exists(self.spark, path):
+            rejected = rejected.subtract(self.spark.read.schema(rejected.schema).parquet(path))
+        rejected.write.mode("append").parquet(path)
+
+    def merge(self, docs: DataFrame) -> None:
+        bad_docs, bad_points = doc_quarantine(docs)
+        self._set_aside(bad_docs, self.quarantine_path)
+        self._set_aside(bad_points, self.rejected_points_path)
         pts = flatten_docs(docs).join(docs.select("doc_id", "received_at"), "doc_id")
         self.store.upsert(pts.withColumn("date", utc_date("ts")))
-        self.commits.mark(batch_id)
-        return True
 
     def table(self) -> DataFrame:
         return self.store.read().select(*OUTPUT_COLUMNS)
 
 
-def run_incremental_docs(spark: SparkSession, docs: DataFrame, root: str, days_per_commit: int = 92) -> DataFrame:
-    """Replay documents by arrival day (grouped per commit) into the store at `root`."""
-    store = DocTickStore(spark, root)
-    day = F.unix_date(utc_date("received_at"))
-    days = sorted(r[0] for r in docs.select(day.alias("d")).distinct().collect())
-    for i in range(0, len(days), days_per_commit):
-        group = days[i:i + days_per_commit]
-        store.apply(group[-1], docs.where((day >= group[0]) & (day <= group[-1])))
-    return store.table()
-
-
 def start_doc_stream(spark: SparkSession, source_dir: str, root: str, stream_checkpoint: str, files_per_trigger: int = 1):
     """Stream document files from `source_dir` into the store; processes what is available, then stops."""
     store = DocTickStore(spark, root)
     stream = spark.readStream.schema(RAW_DOC_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: store.apply(epoch, df))
+        stream.writeStream.foreachBatch(lambda df, _: store.merge(df))
         .option("checkpointLocation", stream_checkpoint)
         .trigger(availableNow=True)
         .start()
