@@ -117,11 +117,6 @@ def gap_filled_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return filled_series_from_raw(read_table(spark, base_dir, "price_ticks")).drop("n_ticks")
 
 
-def write_daily_bars(bars: DataFrame, path: str) -> None:
-    """Write the bars table partitioned by date."""
-    bars.write.mode("overwrite").partitionBy("date").parquet(path)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 BARS_CTE = CLEAN_TICKS_CTE + r""",

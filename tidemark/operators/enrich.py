@@ -82,16 +82,6 @@ def enriched_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def write_enriched(spark: SparkSession, base_dir: str, out_path: str) -> dict:
-    """Write the enriched feature table and report metadata coverage."""
-    features = feature_frame_from_raw(read_table(spark, base_dir, "price_ticks"))
-    with_f = attach_factors(features, read_table(spark, base_dir, "daily_liquidity"), read_table(spark, base_dir, "daily_players"))
-    with_m = attach_metadata(with_f, metadata_from_catalog(read_table(spark, base_dir, "item_catalog")))
-    with_m.select(*ENRICHED_COLUMNS, "matched").write.mode("overwrite").partitionBy("date").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    return coverage_of(written).first().asDict()
-
-
 # ---------------------------------------------------------------- jobs
 
 

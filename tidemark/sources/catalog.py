@@ -109,10 +109,6 @@ def catalog_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return metadata_from_catalog(read_table(spark, base_dir, "item_catalog"))
 
 
-def write_catalog_metadata(meta: DataFrame, path: str) -> None:
-    meta.write.mode("overwrite").parquet(path)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CATALOG_CTE = r"""

@@ -13,8 +13,6 @@ all ticks; the `min(struct)` aggregate is combined map-side.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +58,11 @@ def clean_ticks(raw: DataFrame) -> DataFrame:
     return first.select("tick_id", "r.ts", "r.received_at", "r.category", "r.item_name", "r.marketplace_provider", "r.spot_price")
 
 
+def rejected_ticks(raw: DataFrame) -> DataFrame:
+    """Every raw row that can't be a clean tick, with its reason; repeated deliveries included."""
+    return _validity(with_clean_provider(raw)).where(F.col("invalid_reason").isNotNull()).withColumnRenamed("invalid_reason", "reason")
+
+
 def classify_raw_ticks(raw: DataFrame) -> DataFrame:
     """Every raw row with the first reason that applies (or 'kept').
 
@@ -107,22 +110,6 @@ def reject_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_ticks(raw: DataFrame, out_dir: str) -> dict:
-    """Write the clean tick table, the quarantine and the reject counts.
-
-    Layout under `out_dir`: `clean/` (partitioned by UTC date of ts),
-    `quarantine/` (raw rows with their reason), `reject_counts/`.
-    Returns the reject counts as a dict (five rows).
-    """
-    clean = clean_ticks(raw).withColumn("date", utc_date("ts"))
-    clean.write.mode("overwrite").partitionBy("date").parquet(os.path.join(out_dir, "clean"))
-    classified = classify_raw_ticks(raw)
-    classified.where(F.col("reason") != "kept").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    counts = reject_counts(raw)
-    counts.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "reject_counts"))
-    return {r["reason"]: r["rows"] for r in counts.collect()}
-
-
 # ---------------------------------------------------------------- jobs
 
 
