@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.enrich import ENRICHED_CTE, enriched_from_tables
+from tidemark.operators.enrich import ENRICHED_CTE
 from tidemark.operators.indicators import INDICATORS_CTE, ORDER, feature_frame_from_raw
 from tidemark.session import checkpoint_dir, read_table
 
@@ -141,15 +141,21 @@ def calendar_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_targets_of(f.select(*SERIES, "date", "spot_price"))
 
 
+def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    features = feature_frame_from_raw(read_table(spark, base_dir, "price_ticks"))
+    return features.select(*SERIES, "category", "date", "spot_price")
+
+
 def split_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Series, category, date and price of the model input table, checkpointed once.
+    """Series, category, date and price of the model input rows, checkpointed once.
 
-    The split date, the side counts and the labels all read this table; the
-    checkpoint (in the shared checkpoint folder) keeps them from rebuilding
-    ticks, bars, indicators and joins for each of those passes.
+    Factors and metadata add columns to the feature rows but never a row, so
+    they are left out.  The split date, the side counts and the labels all
+    read this table; the checkpoint (in the shared checkpoint folder) keeps
+    them from rebuilding ticks, bars and indicators for each of those passes.
     """
     checkpoint_dir(spark)
-    return enriched_from_tables(spark, base_dir).select(*SERIES, "category", "date", "spot_price").checkpoint(eager=True)
+    return feature_rows(spark, base_dir).checkpoint(eager=True)
 
 
 def temporal_split_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def labelled_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_feature_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_dates_of(enriched_from_tables(spark, base_dir))
+    return distinct_dates_of(feature_rows(spark, base_dir))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
