@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.decontaminate import drop_contaminated
-from tidemark.llm.packing import sequence_layout
+from tidemark.llm.packing import pack_documents, tokenizer_file
 from tidemark.llm.quality import drop_poor_documents
 from tidemark.llm.secrets import mask_secrets
 from tidemark.llm.simhash import drop_near_duplicates
@@ -38,8 +38,8 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokenised documents in training sequences."""
-    return sequence_layout(docs)
+    """Place the tokenised documents in training sequences, with their token ids."""
+    return pack_documents(docs, tokenizer_file())
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm.packing import Packer, pack_documents, tokenizer_file
 from tidemark.session import read_table
 
@@ -56,3 +57,10 @@ def test_a_bounded_stock_of_open_windows():
     out += packer.close()
     assert sum(len(p[2]) for w in out for p in w) == 4 * sizes.sum()
     assert sum(sum(len(p[2]) for p in w) != 256 for w in out) <= 6
+
+
+def test_the_pipeline_ends_with_token_ids(spark):
+    encoder = Tokenizer.from_file(tokenizer_file())
+    docs = spark.createDataFrame([(1, "Some words to train on."), (2, "Others")], "doc_id bigint, text string")
+    want = {r.doc_id: [*encoder.encode(r.text, add_special_tokens=False).ids, 2] for r in docs.collect()}
+    check(corpus_pipeline.packing(spark, docs, "").collect(), want, 4096)
