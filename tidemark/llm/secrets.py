@@ -46,13 +46,19 @@ def known_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def other_spans(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Candidates of no known form, clear of the known spans."""
-    found = []
+    """Candidates of no known form; `known`, in text order, may cover parts of them, but not all."""
+    found, first = [], 0
     for m in OTHER.finditer(text):
         value, start, end = m[0], m.start(), m.end()
         mixed = re.search("[0-9]", value) and re.search("[A-Za-z]", value)
-        if mixed and 3 * len(set(value)) >= min(len(value), 60) and all(end <= k[0] or start >= k[2] for k in known):
-            found.append((start, 3, end, value))
+        if mixed and 3 * len(set(value)) >= min(len(value), 60):
+            while first < len(known) and known[first][2] <= start:
+                first += 1
+            covered, at = start, first
+            while covered < end and at < len(known) and known[at][0] <= covered:
+                covered, at = max(covered, known[at][2]), at + 1
+            if covered < end:
+                found.append((start, 3, end, value))
     return found
 
 
