@@ -37,3 +37,16 @@ def test_odd_rows(spark):
     check(rows, texts, 3)
     assert {r.id: r.size for r in rows} == {1: 8, None: 9, 2: 8, 3: 200_008}
     assert assign_shards(docs.limit(0)).count() == 0
+
+
+def test_groups_are_cut_at_borders_only(spark):
+    pairs = [(i, f"pair {i // 2}") for i in range(3600)] + [(5000 + i, f"single {i}") for i in range(400)]
+    large = [(i, f"pair {i // 2}") for i in range(1600)] + [(5000 + i, f"single {i}") for i in range(1000)] + [(9000 + i, "everywhere") for i in range(1400)]
+    for texts in (pairs, large):
+        rows = assign_shards(spark.createDataFrame(texts, "doc_id bigint, text string"), shards=24).collect()
+        check(rows, texts, 24)
+        where, text = defaultdict(set), dict(texts)
+        for r in rows:
+            where[text[r.id]].add(r.shard)
+        assert sum(len(s) - 1 for s in where.values()) <= 23
+        assert len(where["everywhere"]) <= 10  # 8.4 shards of rows

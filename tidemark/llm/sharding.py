@@ -3,9 +3,10 @@
 Documents with equal texts are linked.  Labels are shard numbers: in each
 round a document moves towards the shard where most of its linked documents
 are, as far as that shard's quota has room; documents without links make room
-by moving from overfull shards to others.  Then the shards' borders are
-shifted along the order (shard, group) until the shards' row counts differ by
-one at most, which cuts at most one group at each border.
+by moving from overfull shards to others.  At last every group is gathered in
+the shard where most of it is, with or without room.  Then the shards' borders
+are shifted along the order (shard, group) until the shards' row counts differ
+by one at most, which cuts at most one group at each border.
 
 Rows are counted and numbered in buckets whose number does not depend on the
 data, and a group too large for a bucket is spread over many, so no task
@@ -32,15 +33,15 @@ def draw(*columns) -> Column:
 
 
 def propagate(rows: DataFrame, shards: int, rounds: int) -> DataFrame:
-    """`rows` (row, group, ...) with `shard`: linked rows moved together under equal quotas."""
+    """`rows` (row, group, ...) with `shard`: linked rows moved together under equal quotas, then each group to one shard."""
     total = rows.count()
     quota = total / shards
     linked = store(rows.groupBy("group").count().where("count > 1").select("group", (F.col("count") > quota).alias("split")), "linked_groups")
     now = store(rows.join(linked, "group", "left").withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "shards")
-    for step in range(rounds if total else 0):
+    for step in range(rounds + 1 if total else 0):
         linked_rows = now.where(F.col("split").isNotNull())
         votes = linked_rows.groupBy("group", "shard").count()
-        goal = votes.groupBy("group").agg(F.max_by("shard", F.struct("count", -F.col("shard"))).alias("goal"))
+        goal = votes.groupBy("group").agg(F.max_by("shard", F.struct("count", draw("group", "shard"))).alias("goal"))
         load = {r.shard: r["count"] for r in now.groupBy("shard").count().collect()}
         free = {r.shard: r["count"] for r in now.where("split is null").groupBy("shard").count().collect()}
         asked = {r.goal: r["count"] for r in linked_rows.join(goal, "group").where("shard != goal").groupBy("goal").count().collect()}
@@ -49,7 +50,8 @@ def propagate(rows: DataFrame, shards: int, rounds: int) -> DataFrame:
         accept = per_shard({s: min(1.0, room[s] / asked[s]) if s in asked else 0.0 for s in range(shards)}, F.col("goal"))
         # A whole group is accepted or not, unless no shard could hold it.
         luck = F.when(F.col("split"), draw("row", F.lit(step))).otherwise(draw("group", F.lit(step)))
-        moved = now.join(goal, "group", "left").withColumn("shard", F.when(F.col("goal").isNotNull() & (luck < accept), F.col("goal")).otherwise(F.col("shard"))).drop("goal")
+        moves = F.lit(True) if step == rounds else luck < accept
+        moved = now.join(goal, "group", "left").withColumn("shard", F.when(F.col("goal").isNotNull() & moves, F.col("goal")).otherwise(F.col("shard"))).drop("goal")
         now = store(level(store(moved, "shards"), shards, quota, step), "shards")
     return now.drop("split")
 
@@ -75,12 +77,13 @@ def level(rows: DataFrame, shards: int, quota: float, step: int) -> DataFrame:
 def even_cut(rows: DataFrame, shards: int) -> DataFrame:
     """Number all rows in the order (shard, group) and cut the order into equal shards, with slots from 0."""
     total = rows.count()
-    large = rows.groupBy("group").count().where(F.col("count") > max(total * LARGE_GROUP, 100.0)).select("group", F.lit(True).alias("large"))
+    most = max(total * LARGE_GROUP, 100.0)
+    large = rows.groupBy("group").count().where(F.col("count") > most).select("group", F.lit(True).alias("large"), F.ceil(F.col("count") / most).alias("parts"))
     spread = F.pmod(F.xxhash64("group"), F.lit(BUCKETS))
     # Large groups are few (their share bounds their number); each has its own buckets, next to each other.
     placed = rows.join(F.broadcast(large), "group", "left").select(
         *rows.columns,
-        F.struct("shard", F.coalesce("large", F.lit(False)).alias("large"), F.when(F.col("large"), F.col("group")).otherwise(spread).alias("at"), F.when(F.col("large"), F.pmod(F.xxhash64("row"), F.lit(64))).otherwise(0).alias("part")).alias("bucket"),
+        F.struct("shard", F.coalesce("large", F.lit(False)).alias("large"), F.when(F.col("large"), F.col("group")).otherwise(spread).alias("at"), F.when(F.col("large"), F.pmod(F.xxhash64("row"), F.col("parts"))).otherwise(0).alias("part")).alias("bucket"),
     )
     placed = store(placed, "shard_order")
     before = F.sum("count").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
