@@ -1,5 +1,6 @@
 """Formatted conversations read back exactly; spans cover the learned texts."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,6 +28,32 @@ def test_long_conversations_and_other_templates():
     assert place_turns(turns, forgetful)[2]
 
 
+def strict(turns):
+    """A template that numbers turns and insists on a system turn, then users and assistants in turn."""
+    assert [r for r, _ in turns] == ["system", *["user", "assistant"] * len(turns)][: len(turns)]
+    return "".join(f"[{i} {r}]{t}|" for i, (r, t) in enumerate(turns))
+
+
+def recalls_the_first(turns):
+    """A template that changes its first turn when the fortieth comes."""
+    return "".join(f"[{r}]{'...' if i == 0 and len(turns) >= 40 else t}|" for i, (r, t) in enumerate(turns))
+
+
+def test_templates_see_the_whole_conversation():
+    # Made-up turns.
+    turns = [("system", "be brief")] + [("assistant" if i % 2 else "user", f"text {i}") for i in range(99)]
+    text, spans, rewrites = place_turns(turns, strict)
+    assert text == strict(turns) and [text[a:b] for a, b in spans] == [t for _, t in turns] and not rewrites
+    assert place_turns(turns, recalls_the_first)[2]
+
+
+@pytest.mark.parametrize("each_alone", [False, True])
+def test_the_standard_template_needs_no_whole_conversation(each_alone):
+    turns = [("assistant" if i % 2 else "user", f"text {i}") for i in range(99)]
+    text, spans, rewrites = place_turns(turns, marked_turns, each_alone)
+    assert text == marked_turns(turns) and [text[a:b] for a, b in spans] == [t for _, t in turns] and not rewrites
+
+
 def test_odd_rows(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, None, None, "first"), (None, 0, "assistant", "x" * 1_000_000), (2, 0, "assistant", "</turn>"), (2, 1, "assistant", "é")]
     turns = spark.createDataFrame([(*r, "z") for r in rows], "conv_id bigint, turn bigint, role string, text string, formatted string")

@@ -7,8 +7,10 @@ in its only character, show where in there the text itself stands.  A template
 whose output changes before the new turn rewrites history, which would make
 the spans wrong, and is reported.
 
-Long conversations are rendered over a sliding context of turns, so the work
-grows with their length, not its square.
+Each turn is rendered after all turns before it, as templates may number turns,
+insist on an order of roles or change earlier ones; so the work grows with the
+square of a conversation's length.  Where a template formats each turn alone, a
+sliding context of turns is enough, and the work grows with the length.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Turns rendered at once at most; when reached, the older half is left out.
+#: Turns rendered at once at most if each is formatted alone; when reached, the older half is left out.
 CONTEXT_TURNS = 32
 LEARNED_ROLE = "assistant"
 PIECE = re.compile(r"### ((?:[^:\\]|\\.)*): (.*?)</turn>\n", re.DOTALL)
@@ -48,13 +50,16 @@ def read_turns(formatted: str) -> list[Turn]:
     return [(unescape(m[1]), unescape(m[2])) for m in PIECE.finditer(formatted)]
 
 
-def place_turns(turns: list[Turn], render: Callable[[list[Turn]], str]) -> tuple[str, list[tuple[int, int]], bool]:
-    """Formatted text, each text's (start, end) in it, and whether the template rewrote history."""
+def place_turns(turns: list[Turn], render: Callable[[list[Turn]], str], each_alone: bool = False) -> tuple[str, list[tuple[int, int]], bool]:
+    """Formatted text, each text's (start, end) in it, and whether the template rewrote history.
+
+    `each_alone` states that what `render` makes of a turn does not depend on the others.
+    """
     context: list[Turn] = []
     before = render([])
     out, at, spans, rewrites = [before], len(before), [], False
     for role, text in turns:
-        if len(context) == CONTEXT_TURNS:
+        if each_alone and len(context) == CONTEXT_TURNS:
             context = context[CONTEXT_TURNS // 2 :]
             before = render(context)
         now, a, b = (render([*context, (role, t)]) for t in (text, "a", "b"))
@@ -69,23 +74,25 @@ def place_turns(turns: list[Turn], render: Callable[[list[Turn]], str]) -> tuple
     return "".join(out), spans, rewrites
 
 
-def format_conversations(turns: DataFrame, render: Callable[[list[Turn]], str] = marked_turns, learned_role: str = LEARNED_ROLE) -> DataFrame:
+def format_conversations(turns: DataFrame, render: Callable[[list[Turn]], str] = marked_turns, learned_role: str = LEARNED_ROLE, each_alone: bool | None = None) -> DataFrame:
     """(conv_id, formatted, loss_spans, rewrites_history), one row per conversation.
 
     `turns` has conv_id, turn, role and text.  Turns are ordered by `turn`,
     nulls first, then by role and text; repeated rows are turns of their own.
     Null roles and texts count as empty.  `loss_spans` are the (start, end)
-    code points of the learned role's texts.  One conversation, being one
+    code points of the learned role's texts.  `each_alone` states that `render`
+    formats each turn alone, as the standard template does.  One conversation, being one
     training example, has to fit into a task's memory.
     """
     text = lambda c: F.coalesce(c, F.lit("")).alias(c)
+    alone = render is marked_turns if each_alone is None else each_alone
     rows = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", text("role"), text("text")))).alias("turns"))
 
     def run(column: pa.Array) -> pa.Array:
         out = []
         for conversation in column:
             said = [(t["role"], t["text"]) for t in conversation.as_py()]
-            formatted, spans, rewrites = place_turns(said, render)
+            formatted, spans, rewrites = place_turns(said, render, alone)
             loss = [{"start": s, "end": e} for (role, _), (s, e) in zip(said, spans) if role == learned_role]
             out.append({"formatted": formatted, "loss_spans": loss, "rewrites_history": rewrites})
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
