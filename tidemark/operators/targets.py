@@ -42,6 +42,13 @@ def row_targets(features: DataFrame, horizons=HORIZONS, partition=SERIES) -> Dat
     return long.where(F.col("t.target_date").isNotNull()).select(*features.columns, "t.horizon", "t.target_date", "t.target")
 
 
+def target_arrays(features: DataFrame, horizons=HORIZONS, partition=SERIES) -> DataFrame:
+    """Every row with `targets`: one return for each horizon, null without a row h later."""
+    w = Window.partitionBy(*partition).orderBy(*ORDER)
+    later = [F.try_divide(F.lead("spot_price", h).over(w), F.col("spot_price")) - F.lit(1.0) for h in horizons]
+    return features.withColumn("targets", F.array(*later))
+
+
 def calendar_targets_of(features: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Targets measured exactly h calendar days ahead (missing day -> no row)."""
     day = F.unix_date("date")
