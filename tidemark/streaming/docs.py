@@ -33,7 +33,7 @@ class DocTickStore:
         self.spark = spark
         self.store = KeyedStore(
             spark, os.path.join(root, "ticks"), DOC_TICK_SCHEMA,
-            key=["item_name", "marketplace_provider", "ts"], rank=["received_at", "doc_id"], largest=True,
+            key=["item_name", "marketplace_provider", "ts"], rank=["received_at", "doc_id"], largest=True, date_in_key=True,
         )
         self.quarantine_path = os.path.join(root, "rejected_docs")
         self.rejected_points_path = os.path.join(root, "rejected_points")
