@@ -40,6 +40,12 @@ def test_scores(spark):
     assert py.language_model_scores(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_other_types_of_ids(spark):
+    for kind, ids in (("int", [1, None]), ("string", ["a", "b"])):
+        docs = spark.createDataFrame([(i, "some words") for i in ids], f"doc_id {kind}, text string")
+        assert {r.id for r in py.language_model_scores(docs, F.lit(False)).collect()} == set(ids)
+
+
 def test_probabilities_of_a_context_add_up():
     rng = np.random.default_rng(4)
     words, contexts = rng.integers(1, 50, 3000).astype(np.uint64), rng.integers(0, 3, 3000)

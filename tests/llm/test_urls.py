@@ -34,3 +34,9 @@ def test_no_rows_or_rules(spark):
     rules = rule_table(spark, RULES)
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert judge_urls(pages, rules.limit(0)).first().verdict == "allow"
+
+
+def test_columns_of_the_same_names_are_replaced(spark):
+    pages = spark.createDataFrame([("x", 1, "http://a.net/en", "y", "z")], "Host string, path int, url string, rule string, verdict string")
+    found = judge_urls(pages, rule_table(spark, RULES))
+    assert found.columns == ["url", "host", "path", "rule", "verdict"] and tuple(found.first()) == ("http://a.net/en", "a.net", "/en", "a.net/en", "block")

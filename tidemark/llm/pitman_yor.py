@@ -24,6 +24,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.session import read_table, store, work_dir
 
@@ -103,7 +104,7 @@ def deal_tokens(docs: DataFrame, frequent: np.ndarray, buckets: int) -> tuple[Da
     `docs` has id, held_out and text.  A code is context * FREQUENT + rank.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    id_type = pa.int64() if kind == "bigint" else pa.string()
+    id_type = to_arrow_type(docs.schema["id"].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 20

@@ -32,14 +32,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     The host is what follows the first `://`, in lower case; an address
     without that, or null, has neither host nor path and gets the default.
     Of fitting rules of equal length the one with the longer host wins, then
-    a block.  Repeated rows are judged each.  `pages` may not have columns of
-    the four names; select the ones to keep first.
+    a block.  Repeated rows are judged each.  Columns of `pages` with one of the
+    four names are replaced.
     """
     url = F.col(url_col)
     at = F.instr(url, "://")
     rest = F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
     lower = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), string.ascii_uppercase, string.ascii_lowercase)
-    parts = pages.select("*", F.coalesce(lower, F.lit("")).alias("host"), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit("")).alias("path"))
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    parts = pages.select(*kept, F.coalesce(lower, F.lit("")).alias("host"), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit("")).alias("path"))
 
     usable = rules.where("host is not null and path is not null")
     most, lengths = usable.agg(F.max(F.length("host")), F.array_sort(F.collect_set(F.length("path")))).first()
