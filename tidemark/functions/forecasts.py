@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import read_table, store, utc_date
+from tidemark.session import read_table, store, utc_date, work_dir
 from tidemark.sources.ticks import CLEAN_TICKS_CTE, clean_ticks
 
 QUANTILES = [(0.05, "p5"), (0.5, "p50"), (0.95, "p95")]
@@ -218,7 +218,10 @@ def r2_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return export_of(_log(spark, base_dir))
+    """Write the export of all stored forecasts, as text and as a table, and return the table's rows."""
+    path = work_dir(spark, "forecast_export")
+    write_export(export_of(_log(spark, base_dir)), path)
+    return spark.read.parquet(os.path.join(path, "table"))
 
 
 def quantile_crossing_report(spark: SparkSession, base_dir: str) -> DataFrame:
