@@ -1,17 +1,20 @@
 """Language-model scores from a hierarchical Pitman-Yor model of the corpus.
 
-Every previous word leads to a context restaurant: the most frequent words
-have their own, the others share one by their last letters.  All context
-restaurants share the corpus restaurant as parent, and that has the uniform
-distribution.  Gibbs sweeps seat the training tokens anew by the Chinese
-restaurant rule, given the parent's probabilities, and the predictive
-probabilities are averaged over sweeps.
-
-The tokens of frequent words, whose number is fixed, stay with their document
-as codes into one table of bounded size.  The tokens of all other words are
-dealt once into buckets by word, so that a task has everything about its words
-at hand; only the restaurants' totals travel between sweeps.  No word outside
-the frequent ones is common enough to unbalance the buckets.
+Every word is the context restaurant of the words that follow it; the end of a
+text is that of the first word.  All context restaurants share the corpus
+restaurant as parent, which has the uniform distribution.  Gibbs sweeps seat
+the training tokens anew by the Chinese restaurant rule, given the parent's
+probabilities, and the predictive probabilities are averaged over sweeps.
+
+A word's probability in the corpus and the totals of its restaurant are needed
+by every task.  They are kept for a vocabulary of the most frequent words, about
+a million by default.  The words beyond it are one class: the model predicts the
+class, and then the word within it by its own count.
+
+Pairs of words are dealt once into buckets, so that a task has all tokens of its
+pairs at hand, and only totals travel between sweeps.  Pairs of two very
+frequent words, the only ones that can be common enough to unbalance the
+buckets, stay with their document as codes into one table of bounded size.
 """
 
 from __future__ import annotations
@@ -28,12 +31,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.session import read_table, store, work_dir
 
-FREQUENT = 1024
-SUFFIXES = 512
-START = FREQUENT + SUFFIXES
-CONTEXTS = START + 1
+VOCABULARY = 1 << 20
+FREQUENT = 2048
 END = 0
-BUCKET_TOKENS = 1_000_000
+#: Marks an entry that stands for a word beyond the vocabulary, not for a pair.
+SPELLED = np.uint64(1 << 63)
+BUCKET_BYTES = 12_000_000
 BLOCK_TOKENS = 1_000_000
 #: A document's row number is that of its block, then its place there; a block has fewer documents than tokens.
 BLOCK_BITS = 22
@@ -46,12 +49,12 @@ SEED = 7
 
 
 class WordIds(dict):
-    """64-bit id of a word: a hash whose last bits are the class of the word's ending."""
+    """64-bit id of a word."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > CACHED_WORDS:
             self.clear()
-        self[word] = i = xxhash.xxh64_intdigest(word) // SUFFIXES * SUFFIXES + xxhash.xxh32_intdigest(word[-2:]) % SUFFIXES
+        self[word] = i = xxhash.xxh64_intdigest(word)
         return i
 
 
@@ -83,99 +86,124 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def rank_in(frequent: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Place of each id in the sorted frequent words, -1 for others."""
-    at = np.minimum(np.searchsorted(frequent, ids), len(frequent) - 1)
-    return np.where(frequent[at] == ids, at, -1)
+class Words:
+    """The vocabulary: sorted word ids, their training counts, and which of them are very frequent.
 
+    A word's place is its position in `ids`; the place after the last one is
+    that of all words beyond the vocabulary.
+    """
 
-def contexts_of(ids: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Context restaurant of each token, from the token before it in its document."""
-    own = np.where(ranks >= 0, ranks, FREQUENT + (ids % np.uint64(SUFFIXES)).astype(np.int64))
-    out = np.empty(len(ids), np.int64)
-    out[1:] = own[:-1]
-    out[np.cumsum(lengths) - lengths] = START
-    return out
-
-
-def deal_tokens(docs: DataFrame, frequent: np.ndarray, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Documents with the codes of their frequent tokens, and the other tokens by bucket.
-
-    `docs` has id, held_out and text.  A code is context * FREQUENT + rank.
+    def __init__(self, counts: DataFrame, size: int):
+        self.train, self.distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        level = F.floor(F.log2("count") * 16)
+        levels = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+        kept = [r[0] for r, total in zip(levels, np.cumsum([r[1] for r in levels])) if total <= size]
+        seen = counts.where(level >= kept[-1] if kept else F.lit(False)).toArrow()
+        ids = seen["word"].to_numpy().view(np.uint64)
+        order = np.argsort(ids)
+        self.ids = ids[order]
+        inside = seen["count"].to_numpy()[order]
+        self.counts = np.append(inside, self.train - inside.sum())
+        self.size = len(self.counts)
+        self.frequent = np.sort(np.argsort(-self.counts, kind="stable")[:FREQUENT])
+        self.ranks = np.full(self.size, -1, np.int16)
+        self.ranks[self.frequent] = np.arange(len(self.frequent))
+
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        if not len(self.ids):
+            return np.zeros(len(ids), np.int64)
+        at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
+        return np.where(self.ids[at] == ids, at, self.size - 1)
+
+    def base(self, count: np.ndarray) -> np.ndarray:
+        """log10 probability of single words with one added to each count."""
+        return np.log10((count + 1) / (self.train + self.distinct + 1))
+
+    def within_class(self, count: np.ndarray) -> np.ndarray:
+        """log10 probability of a word beyond the vocabulary among all of them and one never seen."""
+        return np.log10((count + 1) / (self.counts[-1] + self.distinct - len(self.ids) + 1))
+
+
+def deal_tokens(docs: DataFrame, shared, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Documents with the codes of their very frequent pairs, and the other pairs by bucket.
+
+    `docs` has id, held_out and text; `shared` is the broadcast vocabulary.  A
+    pair is context * size + word, a code the same in ranks.  A word beyond the
+    vocabulary has a second entry, by its id.
     """
     kind = docs.schema["id"].dataType.simpleString()
     id_type = to_arrow_type(docs.schema["id"].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 20
-        names = ["part", "row", "id", "held_out", "n_tokens", "codes", "bucket", "words", "contexts", "documents"]
-        types = [pa.int32(), pa.int64(), id_type, pa.bool_(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        words, block = shared.value, TaskContext.get().partitionId() << 20
+        names = ["part", "row", "id", "held_out", "n_tokens", "codes", "bucket", "entries", "documents"]
+        types = [pa.int32(), pa.int64(), id_type, pa.bool_(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
         for rows, ids, lengths in token_blocks(batches, 2):
             first = block << BLOCK_BITS
-            ranks = rank_in(frequent, ids)
-            contexts, document = contexts_of(ids, lengths, ranks), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-            common = ranks >= 0
-            codes = (contexts * FREQUENT + ranks)[common].astype("<u4")
+            word = words.places(ids)
+            context = np.roll(word, 1)  # each text ends with END, so the first word of the next one follows it
+            document = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
+            left, right = words.ranks[context].astype(np.int64), words.ranks[word]
+            common = (left >= 0) & (right >= 0)
+            codes = (left * FREQUENT + right)[common].astype("<u4")
             ends = np.searchsorted(document[common], np.arange(len(lengths)), side="right")
-            out = [(0, first + i, key, held, int(n), codes[a:b].tobytes(), None, None, None, None) for i, ((key, held), n, a, b) in enumerate(zip(rows, lengths, [0, *ends], ends))]
-            held = np.array([h for _, h in rows])[document[~common]]
-            words, place, document = ids[~common], contexts[~common].astype("<u2") + np.where(held, 1 << 15, 0).astype("<u2"), document[~common]
-            bucket = (words // np.uint64(SUFFIXES) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
+            out = [(0, first + i, key, held, int(n), codes[a:b].tobytes(), None, None, None) for i, ((key, held), n, a, b) in enumerate(zip(rows, lengths, [0, *ends], ends))]
+
+            beyond = word == words.size - 1
+            entries = np.concatenate([(context * words.size + word)[~common].astype(np.uint64), SPELLED | ids[beyond] >> np.uint64(1)])
+            document |= np.array([h for _, h in rows], np.uint32)[document] << np.uint32(31)
+            document = np.concatenate([document[~common], document[beyond]])
+            bucket = ((entries * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            order = np.lexsort((entries, bucket))
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(part):
-                    out.append((1, first, None, None, None, None, int(bucket[part[0]]), words[part].tobytes(), place[part].tobytes(), document[part].tobytes()))
+                    out.append((1, first, None, None, None, None, int(bucket[part[0]]), entries[part].tobytes(), document[part].tobytes()))
             block += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     path = work_dir(docs.sparkSession, "tokens")
-    schema = f"part int, row bigint, id {kind}, held_out boolean, n_tokens bigint, codes binary, bucket int, words binary, contexts binary, documents binary"
+    schema = f"part int, row bigint, id {kind}, held_out boolean, n_tokens bigint, codes binary, bucket int, entries binary, documents binary"
     docs.mapInArrow(run, schema).write.partitionBy("part").option("compression", "zstd").parquet(path)
     tokens = docs.sparkSession.read.schema(schema).parquet(path)
-    return tokens.where("part = 0").select("row", "id", "held_out", "n_tokens", "codes"), tokens.where("part = 1").select("row", "bucket", "words", "contexts", "documents")
-
+    return tokens.where("part = 0").select("row", "id", "held_out", "n_tokens", "codes"), tokens.where("part = 1").select("row", "bucket", "entries", "documents")
 
-CELLS = "bucket int, words binary, cell_word binary, cell_context binary, cell_count binary"
 
-
-def cells_of(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[tuple[bytes, ...], np.ndarray]:
-    """Distinct words and (word, context) cells with their training counts; the cell of each entry."""
-    distinct, at = np.unique(words, return_inverse=True)
-    cells, cell = np.unique(at.astype(np.int64) * CONTEXTS + contexts, return_inverse=True)
-    total = np.bincount(cell, counts, len(cells)).astype("<i8")
-    return (distinct.tobytes(), (cells // CONTEXTS).astype("<i4").tobytes(), (cells % CONTEXTS).astype("<i4").tobytes(), total.tobytes()), cell
+CELLS = "bucket int, entries binary, counts binary"
 
 
 def bucket_cells(tokens: DataFrame) -> DataFrame:
-    """One row per bucket: its cells, and each token's document row and cell."""
+    """One row per bucket: its distinct entries with their training counts, and each token's document row and entry."""
 
     def run(key: tuple, group: pa.Table) -> pa.Table:
         join = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in group[name]])
-        words, place, document = join("words", "<u8"), join("contexts", "<u2"), join("documents", "<i4")
-        row = document + np.repeat(group["row"].to_numpy(), [len(x.as_py()) // 8 for x in group["words"]])
-        cells, cell = cells_of(words, place & 0x7FFF, place < 1 << 15)
-        values = [key[0].as_py(), *cells, row.astype("<i8").tobytes(), cell.astype("<i4").tobytes()]
-        names = ["bucket", "words", "cell_word", "cell_context", "cell_count", "rows", "cells"]
-        return pa.table([pa.array([v], pa.int32() if i == 0 else pa.binary()) for i, v in enumerate(values)], names)
+        document = join("documents", "<u4")
+        row = (document & 0x7FFFFFFF) + np.repeat(group["row"].to_numpy(), [len(x.as_py()) // 4 for x in group["documents"]])
+        entries, cell = np.unique(join("entries", "<u8"), return_inverse=True)
+        count = np.bincount(cell, document < 1 << 31, len(entries)).astype("<i8")
+        values = [key[0].as_py(), *(x.tobytes() for x in (entries, count, row.astype("<i8"), cell.astype("<i4")))]
+        return pa.table([pa.array([v], pa.int32() if i == 0 else pa.binary()) for i, v in enumerate(values)], ["bucket", "entries", "counts", "rows", "cells"])
 
     return tokens.groupBy("bucket").applyInArrow(run, CELLS + ", rows binary, cells binary")
 
 
-def frequent_cells(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The cells of the frequent words, as bucket -1; their number is bounded by the model's size."""
+def frequent_cells(docs: DataFrame, words: Words) -> DataFrame:
+    """The pairs of very frequent words, as bucket -1; their number is bounded by the size of their table."""
+    frequent, size = words.frequent, words.size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS * FREQUENT, np.int64)
+        total = np.zeros(FREQUENT * FREQUENT, np.int64)
         for b in batches:
-            for codes in b.column(0):
-                np.add.at(total, np.frombuffer(codes.as_py(), "<u4"), 1)
+            codes = [np.frombuffer(c.as_py(), "<u4") for c in b.column(0)]
+            if codes:
+                code, n = np.unique(np.concatenate(codes), return_counts=True)
+                total[code] += n
         code = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(total[code])], ["code", "count"])
 
     def gather(group: pa.Table) -> pa.Table:
         code = group["code"].to_numpy()
-        cells, _ = cells_of(frequent[code % FREQUENT], code // FREQUENT, group["count"].to_numpy())
-        return pa.table([pa.array([v], pa.int32() if i == 0 else pa.binary()) for i, v in enumerate([-1, *cells])], ["bucket", "words", "cell_word", "cell_context", "cell_count"])
+        entries = (frequent[code // FREQUENT] * size + frequent[code % FREQUENT]).astype("<u8")
+        return pa.table([pa.array([-1], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (entries, group["count"].to_numpy().astype("<i8")))], ["bucket", "entries", "counts"])
 
     counts = docs.where("not held_out").select("codes").mapInArrow(count, "code bigint, count bigint").groupBy("code").agg(F.sum("count").alias("count"))
     return counts.withColumn("bucket", F.lit(-1)).groupBy("bucket").applyInArrow(gather, CELLS)
@@ -200,36 +228,48 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
     return tables
 
 
-class Restaurants:
-    """The cells of one bucket and the totals of all restaurants."""
+class Corpus:
+    """What all context restaurants share: their totals, the discount, and the corpus restaurant's probabilities."""
 
-    def __init__(self, row: dict, totals: dict, seed: int):
-        read = lambda name, kind: np.frombuffer(row[name], kind)
-        self.words, self.word, self.context, self.count = read("words", "<u8"), read("cell_word", "<i4"), read("cell_context", "<i4"), read("cell_count", "<i8")
-        self.totals, self.rng = totals, np.random.default_rng([seed, row["bucket"] + 1])
-        self.tables = np.minimum(self.count, 1).astype(np.float64)
-        self.settle()
+    def __init__(self, counts: np.ndarray):
+        self.customers, self.tables = counts, np.zeros(len(counts))
+        self.discount, self.parent = 0.5, np.full(len(counts), 1 / len(counts))
+
+    def update(self, tables: np.ndarray, dishes: np.ndarray, once: float, twice: float, rng: np.random.Generator) -> None:
+        """Take over the tables of each context and of each dish, which are the corpus restaurant's customers, and seat those."""
+        share = lambda a, b: min(max(a / max(a + 2 * b, 1.0), 0.1), 0.95)
+        self.tables, self.discount = tables, share(once, twice)
+        discount, seated = share((dishes == 1).sum(), (dishes == 2).sum()), np.minimum(dishes, 1)
+        for _ in range(2):
+            new = (STRENGTH + discount * seated.sum()) / len(dishes)
+            seated = seat(dishes, np.full(len(dishes), new), discount, rng)
+        self.parent = (dishes - discount * seated + (STRENGTH + discount * seated.sum()) / len(dishes)) / (STRENGTH + dishes.sum())
 
-    def settle(self) -> None:
-        """Seat the corpus restaurant, whose customers are the contexts' tables, and take its probabilities."""
-        t, customers = self.totals, np.bincount(self.word, self.tables, len(self.words))
-        weight = (STRENGTH + t["parent_discount"] * t["parent_tables"]) * t["uniform"]
-        self.parent_tables = seat(customers, np.full(len(customers), weight), t["parent_discount"], self.rng)
-        self.parent = (customers - t["parent_discount"] * self.parent_tables + weight) / (STRENGTH + t["tables"].sum())
+    def passed(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Weight with which a context leaves the next word to the corpus restaurant, times the word's probability there."""
+        return (STRENGTH + self.discount * self.tables[context]) * self.parent[word]
+
+
+class Restaurants:
+    """The pairs of one bucket, seated given the totals of all restaurants."""
+
+    def __init__(self, row: dict, corpus: Corpus, seed: int):
+        entries, count = np.frombuffer(row["entries"], "<u8"), np.frombuffer(row["counts"], "<i8")
+        self.pairs = np.searchsorted(entries, SPELLED)
+        self.context, self.word = np.divmod(entries[: self.pairs].astype(np.int64), len(corpus.parent))
+        self.count, self.spelled = count[: self.pairs], count[self.pairs :]
+        self.corpus, self.rng = corpus, np.random.default_rng([seed, row["bucket"] + 1])
+        self.tables = np.minimum(self.count, 1).astype(np.float64)
 
     def sweep(self) -> None:
-        t = self.totals
-        weight = (STRENGTH + t["discount"] * t["tables"][self.context]) * self.parent[self.word]
-        self.tables = seat(self.count, weight, t["discount"], self.rng)
-        self.settle()
+        self.tables = seat(self.count, self.corpus.passed(self.context, self.word), self.corpus.discount, self.rng)
 
     def predict(self) -> np.ndarray:
-        t, context = self.totals, self.context
-        passed = (STRENGTH + t["discount"] * t["tables"][context]) * self.parent[self.word]
-        return (self.count - t["discount"] * self.tables + passed) / (STRENGTH + t["customers"][context])
+        c = self.corpus
+        return (self.count - c.discount * self.tables + c.passed(self.context, self.word)) / (STRENGTH + c.customers[self.context])
 
     def average(self) -> np.ndarray:
-        """log10 of each cell's predictive probability, averaged over the sweeps."""
+        """log10 of each pair's predictive probability, averaged over sweeps."""
         total = np.zeros(len(self.count))
         for _ in range(SWEEPS):
             self.sweep()
@@ -242,66 +282,68 @@ def one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
     return (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))
 
 
-def gather_totals(cells: DataFrame, before: dict, seed: int) -> dict:
-    """Totals of all restaurants after one sweep, or after the opening seating of one table a dish."""
+def sweep_all(cells: DataFrame, corpus: Corpus, seed: int) -> None:
+    """Seat all pairs once, or with seed 0 at one table each, and bring the totals up to date."""
+    shared, size = cells.sparkSession.sparkContext.broadcast(corpus), len(corpus.parent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, dishes = np.zeros(size + 1), np.zeros(size + 1)
         for b in batches:
             for row in one_by_one(b):
-                r = Restaurants(row, before, seed)
+                r = Restaurants(row, shared.value, seed)
                 if seed:
                     r.sweep()
-                cell = np.stack([np.bincount(r.context, w, CONTEXTS) for w in (r.count, r.tables, r.count == 1, r.count == 2)])
-                parent = np.bincount(r.word, r.tables, len(r.words))
-                rest = np.array([[r.parent_tables.sum()], [(parent == 1).sum()], [(parent == 2).sum()], [0]])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), *(pa.array(np.append(c, x)) for c, x in zip(cell, rest))], ["context", "a", "b", "c", "d"])
-
-    sums = cells.mapInArrow(run, "context bigint, a double, b double, c double, d double").groupBy("context").agg(*(F.sum(c).alias(c) for c in "abcd")).orderBy("context").collect()
-    if not sums:
-        return before
-    a, b, c, d = (np.array([r[x] for r in sums]) for x in "abcd")
-    discount = lambda once, twice: min(max(once / max(once + 2 * twice, 1.0), 0.1), 0.95)
-    return before | {
-        "customers": a[:-1], "tables": b[:-1], "parent_tables": a[-1],
-        "discount": discount(c[:-1].sum(), d[:-1].sum()), "parent_discount": discount(b[-1], c[-1]),
-    }
-
-
-def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                tables[:size] += np.bincount(r.context, r.tables, size)
+                dishes[:size] += np.bincount(r.word, r.tables, size)
+                tables[size] += (r.count == 1).sum()
+                dishes[size] += (r.count == 2).sum()
+        place = np.flatnonzero(tables + dishes)
+        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(tables[place]), pa.array(dishes[place])], ["place", "tables", "dishes"])
+
+    sums = cells.mapInArrow(run, "place int, tables double, dishes double").groupBy("place").agg(F.sum("tables").alias("tables"), F.sum("dishes").alias("dishes")).toArrow()
+    total = np.zeros((2, size + 1))
+    total[:, sums["place"].to_numpy()] = sums["tables"].to_numpy(), sums["dishes"].to_numpy()
+    corpus.update(total[0, :-1], total[1, :-1], total[0, -1], total[1, -1], np.random.default_rng(seed))
+
+
+def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
     """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) per row of `docs`.
 
     `held_out` is a boolean column expression; the other rows train the model.
     Scores are log10 probabilities of the whole text and its end; the base
     score is that of single words with one added to each count.  Null and
     empty texts are just an end.  Repeated rows count and are scored each.
+    At most `vocabulary` words have a context restaurant of their own; every
+    task holds some 30 bytes for each.
     """
+    sc = docs.sparkSession.sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("binary").alias("text"))
-    counts = store(word_counts(rows.where("not held_out").select("text")), "word_counts")
-    train, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect() or [(END, 0)]
-    order = np.argsort(np.array([r[0] for r in top]).astype(np.int64).view(np.uint64))
-    frequent = np.array([r[0] for r in top]).astype(np.int64).view(np.uint64)[order]
-    frequent_counts = np.array([r[1] for r in top])[order]
-    buckets = max(1, (train - int(frequent_counts.sum())) // BUCKET_TOKENS + 1)
-
-    documents, tokens = deal_tokens(rows, frequent, buckets)
+    words = Words(store(word_counts(rows.where("not held_out").select("text")), "word_counts"), vocabulary)
+    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    shared = sc.broadcast(words)
+
+    documents, tokens = deal_tokens(rows, shared, buckets)
     by_bucket = store(bucket_cells(tokens), "word_buckets")
-    common = store(frequent_cells(documents, frequent), "frequent_words")
-    cells = by_bucket.select(common.columns).union(common)
-    totals = {"customers": np.zeros(CONTEXTS), "tables": np.zeros(CONTEXTS), "parent_tables": 0.0, "discount": 0.5, "parent_discount": 0.5, "uniform": 1 / (distinct + 1)}
+    common = store(frequent_cells(documents, words), "frequent_words")
+    corpus = Corpus(words.counts)
     for seed in (0, SEED):
-        totals = gather_totals(cells, totals, seed)
-
-    def base(count: np.ndarray) -> np.ndarray:
-        return np.log10((count + 1) / (train + distinct + 1))
+        sweep_all(by_bucket.select(common.columns).union(common), corpus, seed)
+    model = sc.broadcast(corpus)
 
     def score_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
         for b in batches:
             for row in one_by_one(b):
-                r = Restaurants(row, totals, SEED + 1)
-                count = np.bincount(r.word, r.count, len(r.words))[r.word]
+                r = Restaurants(row, model.value, SEED + 1)
+                # A word beyond the vocabulary has its base score and count from its own entry, not from its pair.
+                inside, count = r.word < words.size - 1, words.counts[r.word]
+                scores = (
+                    np.append(np.where(inside, words.base(count), 0), words.base(r.spelled)),
+                    np.append(r.average(), words.within_class(r.spelled)),
+                    np.append(inside, r.spelled > 0),
+                )
                 cell, (rows, at) = np.frombuffer(row["cells"], "<i4"), np.unique(np.frombuffer(row["rows"], "<i8"), return_inverse=True)
-                sums = [np.bincount(at, x[cell], len(rows)).astype(kind) for x, kind in zip((base(count), r.average(), count > 0), SUM_TYPES)]
+                sums = [np.bincount(at, x[cell], len(rows)).astype(kind) for x, kind in zip(scores, SUM_TYPES)]
                 block, starts = np.unique(rows >> BLOCK_BITS, return_index=True)
                 place = (rows & (1 << BLOCK_BITS) - 1).astype("<i4")
                 parts = [[x[a:b].tobytes() for x in (place, *sums)] for a, b in zip(starts, [*starts[1:], len(rows)])]
@@ -315,22 +357,21 @@ def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", tex
         sums = [np.bincount(at, join(c, kind), len(place)) for c, kind in zip(names, SUM_TYPES)]
         return pa.table([pa.array(place.astype(np.int64) + (group["block"][0].as_py() << BLOCK_BITS)), *map(pa.array, sums)], ["row", *names])
 
-    def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequent_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = shared.value.ranks.astype(np.int64)
         for b in batches:
             for row in one_by_one(b):
-                r = Restaurants(row, totals, SEED + 1)
-                code = r.context * FREQUENT + rank_in(frequent, r.words)[r.word]
-                yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(r.average()), pa.array(np.log10(r.parent)[r.word])], ["code", "score", "parent"])
-
-    # A table of CONTEXTS x FREQUENT entries at most; pairs never seen in training follow the corpus restaurant.
-    seen = common.mapInArrow(table, "code bigint, score double, parent double").toArrow()
-    code = seen["code"].to_numpy()
-    parent = np.full(FREQUENT, np.log10(totals["uniform"]))
-    parent[code % FREQUENT] = seen["parent"].to_numpy()
-    passed = np.log10((STRENGTH + totals["discount"] * totals["tables"]) / (STRENGTH + totals["customers"]))
-    known = (passed[:, None] + parent).ravel()
-    known[code] = seen["score"].to_numpy()
-    lookup = docs.sparkSession.sparkContext.broadcast((known.astype(np.float32), base(frequent_counts), frequent_counts > 0))
+                r = Restaurants(row, model.value, SEED + 1)
+                yield pa.RecordBatch.from_arrays([pa.array(ranks[r.context] * FREQUENT + ranks[r.word]), pa.array(r.average())], ["code", "score"])
+
+    # A table of FREQUENT x FREQUENT entries at most; pairs never seen in training follow the corpus restaurant.
+    seen = common.mapInArrow(frequent_scores, "code bigint, score double").toArrow()
+    top = words.frequent
+    table = np.zeros((len(top), FREQUENT), np.float32)
+    table[:, : len(top)] = np.log10(corpus.passed(top[:, None], top) / (STRENGTH + corpus.customers[top])[:, None])
+    table.ravel()[seen["code"].to_numpy()] = seen["score"].to_numpy()
+    inside = top < words.size - 1
+    lookup = sc.broadcast((table.ravel(), np.where(inside, words.base(words.counts[top]), 0), inside))
 
     def score_frequent(codes: pa.Array) -> pa.Array:
         scores, bases, trained = lookup.value
@@ -346,7 +387,7 @@ def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", tex
     own = documents.withColumn("own", F.arrow_udf(score_frequent, "base double, score double, known double").asNondeterministic()("codes")).drop("codes")
     both = lambda c: F.col("own")[c] + F.coalesce(c, F.lit(0.0))
     return own.join(partial, "row", "left").select(
-        "id", "held_out", "n_tokens", both("known").cast("bigint").alias("n_known"), F.lit(train).cast("bigint").alias("train_tokens"),
+        "id", "held_out", "n_tokens", both("known").cast("bigint").alias("n_known"), F.lit(words.train).cast("bigint").alias("train_tokens"),
         both("base").alias("base_score"), both("score").alias("score"),
     )
 
