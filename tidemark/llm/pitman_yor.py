@@ -43,8 +43,10 @@ BLOCK_BITS = 22
 #: How a bucket reports a document's base score, score and known tokens.
 SUM_TYPES = ("<f8", "<f4", "<i4")
 CACHED_WORDS = 500_000
+#: Sweeps that bring the totals up to date, and sweeps over which probabilities are averaged given those totals.
+SETTLING = 2
 SWEEPS = 4
-STRENGTH = 1.0
+STRENGTH = 0.1
 SEED = 7
 
 
@@ -326,7 +328,7 @@ def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", tex
     by_bucket = store(bucket_cells(tokens), "word_buckets")
     common = store(frequent_cells(documents, words), "frequent_words")
     corpus = Corpus(words.counts)
-    for seed in (0, SEED):
+    for seed in (0, *range(SEED, SEED + SETTLING)):
         sweep_all(by_bucket.select(common.columns).union(common), corpus, seed)
     model = sc.broadcast(corpus)
 
@@ -334,7 +336,7 @@ def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", tex
         words = shared.value
         for b in batches:
             for row in one_by_one(b):
-                r = Restaurants(row, model.value, SEED + 1)
+                r = Restaurants(row, model.value, SEED + SETTLING)
                 # A word beyond the vocabulary has its base score and count from its own entry, not from its pair.
                 inside, count = r.word < words.size - 1, words.counts[r.word]
                 scores = (
@@ -361,7 +363,7 @@ def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", tex
         ranks = shared.value.ranks.astype(np.int64)
         for b in batches:
             for row in one_by_one(b):
-                r = Restaurants(row, model.value, SEED + 1)
+                r = Restaurants(row, model.value, SEED + SETTLING)
                 yield pa.RecordBatch.from_arrays([pa.array(ranks[r.context] * FREQUENT + ranks[r.word]), pa.array(r.average())], ["code", "score"])
 
     # A table of FREQUENT x FREQUENT entries at most; pairs never seen in training follow the corpus restaurant.
