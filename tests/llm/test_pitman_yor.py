@@ -71,7 +71,7 @@ def test_probabilities_of_a_context_add_up():
     context, word = rng.integers(0, 3, 3000), rng.integers(1, size, 3000) ** 2 // size
     entries, count = np.unique(context * size + word, return_counts=True)
     corpus = py.Corpus(np.bincount(context, minlength=size))
-    row = {"bucket": 0, "entries": entries.astype("<u8").tobytes(), "counts": count.astype("<i8").tobytes()}
+    row = {"bucket": 0, "entries": py.pack(entries.astype("<u8"), rising=True), "counts": py.pack(count.astype("<i8"))}
     for seed in range(3):
         r = py.Restaurants(row, corpus, seed)
         r.sweep()
@@ -83,6 +83,12 @@ def test_probabilities_of_a_context_add_up():
             assert math.isclose(p.sum(), 1)
 
 
+def test_packed_integers_come_back():
+    for values in ([], [3], [0, 5, 1 << 63, (1 << 64) - 1], [9, 2, 2, 700]):
+        x = np.array(values, "<u8")
+        assert all((py.unpack(py.pack(x, rising), "<u8", rising) == x).all() for rising in (False, True))
+
+
 def test_seating_follows_the_restaurant_rule():
     rng, n, weight, discount = np.random.default_rng(0), 20_000, 0.7, 0.4
     tables = []

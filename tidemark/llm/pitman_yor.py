@@ -38,6 +38,8 @@ END = 0
 SPELLED = np.uint64(1 << 63)
 BUCKET_BYTES = 12_000_000
 BLOCK_TOKENS = 1_000_000
+#: Places of the vocabulary whose totals travel in one row.
+RANGE = 256
 #: A document's row number is that of its block, then its place there; a block has fewer documents than tokens.
 BLOCK_BITS = 22
 #: How a bucket reports a document's base score, score and known tokens.
@@ -88,6 +90,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def pack(values: np.ndarray, rising: bool = False) -> bytes:
+    """Integers with their first bytes together, then their second ones, and so on, which compresses well; rising ones as steps."""
+    values = np.diff(values, prepend=values.dtype.type(0)) if rising else values
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, kind: str, rising: bool = False) -> np.ndarray:
+    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if rising else values
+
+
 class Words:
     """The vocabulary: sorted word ids, their training counts, and which of them are very frequent.
 
@@ -159,7 +172,7 @@ def deal_tokens(docs: DataFrame, shared, buckets: int) -> tuple[DataFrame, DataF
             order = np.lexsort((entries, bucket))
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(part):
-                    out.append((1, first, None, None, None, None, int(bucket[part[0]]), entries[part].tobytes(), document[part].tobytes()))
+                    out.append((1, first, None, None, None, None, int(bucket[part[0]]), pack(entries[part], rising=True), pack(document[part])))
             block += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
@@ -177,12 +190,12 @@ def bucket_cells(tokens: DataFrame) -> DataFrame:
     """One row per bucket: its distinct entries with their training counts, and each token's document row and entry."""
 
     def run(key: tuple, group: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in group[name]])
-        document = join("documents", "<u4")
+        join = lambda name, kind, rising: np.concatenate([unpack(x.as_py(), kind, rising) for x in group[name]])
+        document = join("documents", "<u4", False)
         row = (document & 0x7FFFFFFF) + np.repeat(group["row"].to_numpy(), [len(x.as_py()) // 4 for x in group["documents"]])
-        entries, cell = np.unique(join("entries", "<u8"), return_inverse=True)
+        entries, cell = np.unique(join("entries", "<u8", True), return_inverse=True)
         count = np.bincount(cell, document < 1 << 31, len(entries)).astype("<i8")
-        values = [key[0].as_py(), *(x.tobytes() for x in (entries, count, row.astype("<i8"), cell.astype("<i4")))]
+        values = [key[0].as_py(), pack(entries, rising=True), pack(count), pack(row.astype("<i8")), pack(cell.astype("<i4"), rising=True)]
         return pa.table([pa.array([v], pa.int32() if i == 0 else pa.binary()) for i, v in enumerate(values)], ["bucket", "entries", "counts", "rows", "cells"])
 
     return tokens.groupBy("bucket").applyInArrow(run, CELLS + ", rows binary, cells binary")
@@ -205,7 +218,7 @@ def frequent_cells(docs: DataFrame, words: Words) -> DataFrame:
     def gather(group: pa.Table) -> pa.Table:
         code = group["code"].to_numpy()
         entries = (frequent[code // FREQUENT] * size + frequent[code % FREQUENT]).astype("<u8")
-        return pa.table([pa.array([-1], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (entries, group["count"].to_numpy().astype("<i8")))], ["bucket", "entries", "counts"])
+        return pa.table([pa.array([-1], pa.int32()), pa.array([pack(entries, rising=True)], pa.binary()), pa.array([pack(group["count"].to_numpy().astype("<i8"))], pa.binary())], ["bucket", "entries", "counts"])
 
     counts = docs.where("not held_out").select("codes").mapInArrow(count, "code bigint, count bigint").groupBy("code").agg(F.sum("count").alias("count"))
     return counts.withColumn("bucket", F.lit(-1)).groupBy("bucket").applyInArrow(gather, CELLS)
@@ -256,7 +269,7 @@ class Restaurants:
     """The pairs of one bucket, seated given the totals of all restaurants."""
 
     def __init__(self, row: dict, corpus: Corpus, seed: int):
-        entries, count = np.frombuffer(row["entries"], "<u8"), np.frombuffer(row["counts"], "<i8")
+        entries, count = unpack(row["entries"], "<u8", rising=True), unpack(row["counts"], "<i8")
         self.pairs = np.searchsorted(entries, SPELLED)
         self.context, self.word = np.divmod(entries[: self.pairs].astype(np.int64), len(corpus.parent))
         self.count, self.spelled = count[: self.pairs], count[self.pairs :]
@@ -287,25 +300,32 @@ def one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
 def sweep_all(cells: DataFrame, corpus: Corpus, seed: int) -> None:
     """Seat all pairs once, or with seed 0 at one table each, and bring the totals up to date."""
     shared, size = cells.sparkSession.sparkContext.broadcast(corpus), len(corpus.parent)
+    ranges = size // RANGE + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, dishes = np.zeros(size + 1), np.zeros(size + 1)
+        total = np.zeros((2, ranges * RANGE))
         for b in batches:
             for row in one_by_one(b):
                 r = Restaurants(row, shared.value, seed)
                 if seed:
                     r.sweep()
-                tables[:size] += np.bincount(r.context, r.tables, size)
-                dishes[:size] += np.bincount(r.word, r.tables, size)
-                tables[size] += (r.count == 1).sum()
-                dishes[size] += (r.count == 2).sum()
-        place = np.flatnonzero(tables + dishes)
-        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(tables[place]), pa.array(dishes[place])], ["place", "tables", "dishes"])
+                total[0, :size] += np.bincount(r.context, r.tables, size)
+                total[1, :size] += np.bincount(r.word, r.tables, size)
+                total[:, size] += (r.count == 1).sum(), (r.count == 2).sum()
+        parts = total.astype("<i8").reshape(2, ranges, RANGE).swapaxes(0, 1)
+        used = np.flatnonzero(parts.any(axis=(1, 2)))
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([pack(parts[i].ravel()) for i in used], pa.binary())], ["range", "totals"])
+
+    def add(group: pa.Table) -> pa.Table:
+        total = sum(unpack(x.as_py(), "<i8") for x in group["totals"])
+        return pa.table([group["range"].combine_chunks()[:1], pa.array([total.tobytes()])], ["range", "totals"])
 
-    sums = cells.mapInArrow(run, "place int, tables double, dishes double").groupBy("place").agg(F.sum("tables").alias("tables"), F.sum("dishes").alias("dishes")).toArrow()
-    total = np.zeros((2, size + 1))
-    total[:, sums["place"].to_numpy()] = sums["tables"].to_numpy(), sums["dishes"].to_numpy()
-    corpus.update(total[0, :-1], total[1, :-1], total[0, -1], total[1, -1], np.random.default_rng(seed))
+    schema = "range int, totals binary"
+    total = np.zeros((ranges, 2, RANGE))
+    for r in cells.mapInArrow(run, schema).groupBy("range").applyInArrow(add, schema).collect():
+        total[r["range"]] = np.frombuffer(r["totals"], "<i8").reshape(2, RANGE)
+    tables, dishes = total.swapaxes(0, 1).reshape(2, -1)
+    corpus.update(tables[:size], dishes[:size], tables[size], dishes[size], np.random.default_rng(seed))
 
 
 def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
@@ -344,7 +364,7 @@ def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", tex
                     np.append(r.average(), words.within_class(r.spelled)),
                     np.append(inside, r.spelled > 0),
                 )
-                cell, (rows, at) = np.frombuffer(row["cells"], "<i4"), np.unique(np.frombuffer(row["rows"], "<i8"), return_inverse=True)
+                cell, (rows, at) = unpack(row["cells"], "<i4", rising=True), np.unique(unpack(row["rows"], "<i8"), return_inverse=True)
                 sums = [np.bincount(at, x[cell], len(rows)).astype(kind) for x, kind in zip(scores, SUM_TYPES)]
                 block, starts = np.unique(rows >> BLOCK_BITS, return_index=True)
                 place = (rows & (1 << BLOCK_BITS) - 1).astype("<i4")
