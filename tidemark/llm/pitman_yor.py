@@ -36,15 +36,15 @@ FREQUENT = 2048
 END = 0
 #: Marks an entry that stands for a word beyond the vocabulary, not for a pair.
 SPELLED = np.uint64(1 << 63)
-BUCKET_BYTES = 12_000_000
-BLOCK_TOKENS = 1_000_000
+BUCKET_BYTES = 5_000_000
+BLOCK_TOKENS = 500_000
 #: Places of the vocabulary whose totals travel in one row.
 RANGE = 256
 #: A document's row number is that of its block, then its place there; a block has fewer documents than tokens.
 BLOCK_BITS = 22
 #: How a bucket reports a document's base score, score and known tokens.
 SUM_TYPES = ("<f8", "<f4", "<i4")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 #: Sweeps that bring the totals up to date, and sweeps over which probabilities are averaged given those totals.
 SETTLING = 2
 SWEEPS = 4
@@ -324,6 +324,7 @@ def sweep_all(cells: DataFrame, corpus: Corpus, seed: int) -> None:
     total = np.zeros((ranges, 2, RANGE))
     for r in cells.mapInArrow(run, schema).groupBy("range").applyInArrow(add, schema).collect():
         total[r["range"]] = np.frombuffer(r["totals"], "<i8").reshape(2, RANGE)
+    shared.unpersist()
     tables, dishes = total.swapaxes(0, 1).reshape(2, -1)
     corpus.update(tables[:size], dishes[:size], tables[size], dishes[size], np.random.default_rng(seed))
 
