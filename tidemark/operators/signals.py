@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.bars import SERIES, filled_series_from_raw
-from tidemark.operators.indicators import INDICATORS_CTE, add_rsi, add_trend, feature_frame_from_raw, series_window, with_row_index
+from tidemark.operators.indicators import INDICATORS_CTE, RSI_WINDOW, feature_frame_from_raw, series_window, with_indicators
+from tidemark.operators.series import strength, trend
 from tidemark.operators.targets import row_targets
-from tidemark.session import read_table
+from tidemark.session import read_table, store
 
 RISE_ROWS = range(5, 13)
 OVERBOUGHT, OVERSOLD = 70.0, 30.0
@@ -26,7 +27,7 @@ MIDDLE = 0.001
 def pump_episodes_of(filled: DataFrame) -> DataFrame:
     """Overbought rises of 5 to 12 rows that ended, with the lowest price of the 8 rows after the peak."""
     w = series_window()
-    df = add_trend(add_rsi(with_row_index(filled)))
+    df = with_indicators(filled, strength(RSI_WINDOW), trend)
     run = F.col("trend_duration")
     day = F.struct("date", "spot_price")
     start = F.coalesce(*[F.when(run == k, F.lag(day, k).over(w)) for k in RISE_ROWS])
@@ -83,9 +84,10 @@ def signal_outcomes_of(features: DataFrame) -> DataFrame:
         ("upper_band", -1, F.col("bb_position") >= 1),
         ("macd_cross", -1, F.coalesce("crossed", F.lit(False))),
     ]
+    # Three passes read these rows: for the shares, and for the medians' fences and middles.
+    rows = store(rows.select("target", *[on.alias(name) for name, _, on in signals]), "signal_rows")
     raised = F.array(*[
-        F.struct(F.lit(name).alias("signal"), on.alias("on"), (F.signum("target") == sign).cast("double").alias("hit"))
-        for name, sign, on in signals
+        F.struct(F.lit(name).alias("signal"), F.col(name).alias("on"), (F.signum("target") == sign).cast("double").alias("hit")) for name, sign, _ in signals
     ])
     long = rows.select("target", F.explode(raised).alias("s")).select("target", "s.*")
     shares = long.groupBy("signal").agg(
