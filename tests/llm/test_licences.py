@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tidemark.llm.licences import LicenceModel, find_licences
+from tidemark.llm.licences import LicenceModel, find_licences, notice_table
 from tidemark.session import read_table
 
 NOTICES = {
@@ -58,6 +58,13 @@ def test_families(spark, trained):
     assert {r.id: r.licence is not None for r in own.collect()} == lines
 
 
+def test_every_paragraph_is_learned_from(spark):
+    docs = spark.range(1000).selectExpr("concat('line ', id, ' of the text\nand one more ', id) as text")
+    model = LicenceModel(docs)
+    rows = model.examples(docs, notice_table(spark))
+    assert rows.where("label = 0").selectExpr("sum(n)").first()[0] == 2000
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert find_licences(docs, LicenceModel(docs)).count() == 0

@@ -3,9 +3,11 @@
 A logistic regression over the notices' word pairs tells licence families
 apart from each other and from ordinary paragraphs.  It learns from the
 notices below, alone and inside ordinary paragraphs of the corpus, which also
-are the unknown class.  A family is only reported above the probability that
-next to none of the ordinary paragraphs held back from training reach, and if
-the paragraph really contains most of one of the family's notices.
+are the unknown class.  All paragraphs of all documents take part: those with the
+same of the notices' word pairs are one example, weighted by their number.  A
+family is only reported above the probability that next to none of the ordinary
+paragraphs held back from training reach, and if the paragraph really contains
+most of one of the family's notices.
 
 Scoring explodes every line into word pairs, the one across its end included,
 and joins them with the model, whose size the notices bound; only pairs that the
@@ -64,8 +66,8 @@ NOTICES = {
 #: Copyright lines of open licences say this too, so it only counts where no other family is found.
 WEAKEST = "proprietary"
 UNKNOWN = "unknown"
-#: Documents, taken by hash, whose paragraphs teach the unknown class; a bound on training only.
-BACKGROUND_DOCUMENTS = 400
+#: Weight of the notices alone, as a share of that of the ordinary paragraphs.
+ALONE = 0.1
 COVERAGE = 0.8
 #: Share of held-back ordinary paragraphs that may exceed the cut.
 FALSE_RATE = 0.001
@@ -94,23 +96,26 @@ class LicenceModel:
         self.families = [UNKNOWN, *NOTICES]
         rows = store(self.examples(docs.select(F.col(text_col).alias("text")), notices), "licence_examples")
         vectors = CountVectorizerModel.from_vocabulary(self.pairs, inputCol="pairs", outputCol="features", minTF=1.0).setBinary(True).transform(rows)
-        fitted = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=0.5, maxIter=200).fit(vectors.where("not held_back"))
+        fitted = LogisticRegression(family="multinomial", weightCol="n", regParam=1e-4, elasticNetParam=0.5, maxIter=200).fit(vectors.where("not held_back"))
         self.weights, self.intercepts = fitted.coefficientMatrix.toArray().T.tolist(), list(fitted.interceptVector)
         chances = vector_to_array("probability")
         top = F.array_max(F.slice(chances, 2, len(NOTICES)))
-        reached = fitted.transform(vectors.where("held_back")).agg(F.percentile(top, F.lit(1 - FALSE_RATE))).first()[0]
+        reached = fitted.transform(vectors.where("held_back")).agg(F.percentile(top, F.lit(1 - FALSE_RATE), F.col("n").cast("bigint"))).first()[0]
         self.cut = max(0.5, reached or 0.0)
 
     def examples(self, docs: DataFrame, notices: DataFrame) -> DataFrame:
-        """(label, pairs, held_back): ordinary paragraphs, notices, and notices inside ordinary paragraphs."""
-        some = docs.orderBy(F.xxhash64(F.substring("text", 1, 1000)), "text").limit(BACKGROUND_DOCUMENTS)
-        lines = some.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("pairs", F.array_compact(word_pairs(F.col("text"))))
-        plain = lines.where((F.size("pairs") > 0) & (self.coverage(F.col("pairs")) < COVERAGE)).withColumn("draw", F.xxhash64("text"))
+        """(label, pairs, held_back, n): ordinary paragraphs, notices, and notices inside ordinary paragraphs, n of each."""
+        lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("draw"), F.array_compact(word_pairs(F.col("text"))).alias("all"))
+        known = F.array_sort(F.array_intersect("all", F.array(*map(F.lit, self.pairs))))
+        notice, held_back = F.pmod("draw", F.lit(len(self.notices))).cast("int"), F.pmod(F.shiftright("draw", 32), F.lit(5)) == 0
+        kinds = lines.where(F.size("all") > 0).groupBy(known.alias("pairs"), notice.alias("notice"), held_back.alias("held_back")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        plain = store(kinds.where(self.coverage(F.col("pairs")) < COVERAGE), "ordinary_paragraphs")
+        each = max(1.0, ALONE * (plain.agg(F.sum("n")).first()[0] or 0.0) / len(self.notices))
         own = F.element_at(F.create_map(*(x for i, f in enumerate(self.families) for x in (F.lit(f), F.lit(float(i))))), F.col("family")).alias("label")
-        alone = notices.select(own, "pairs", F.explode(F.sequence(F.lit(1), F.lit(20))).alias("copy"), F.lit(False).alias("held_back")).drop("copy")
-        chosen = plain.select(F.pmod("draw", F.lit(len(self.notices))).cast("int").alias("notice"), F.col("pairs").alias("around"))
-        inside = chosen.join(notices, "notice").select(own, F.concat("around", "pairs").alias("pairs"), F.lit(False).alias("held_back"))
-        return plain.select(F.lit(0.0).alias("label"), "pairs", (F.pmod("draw", F.lit(5)) == 0).alias("held_back")).union(alone).union(inside)
+        alone = notices.select(own, "pairs", F.lit(False).alias("held_back"), F.lit(each).alias("n"))
+        inside = plain.withColumnRenamed("pairs", "around").drop("held_back").join(F.broadcast(notices), "notice")
+        inside = inside.select(own, F.concat("around", "pairs").alias("pairs"), F.lit(False).alias("held_back"), "n")
+        return plain.select(F.lit(0.0).alias("label"), "pairs", "held_back", "n").union(alone).union(inside)
 
     def coverage(self, pairs: Column, family: Column | None = None) -> Column:
         """Largest part of one notice (of `family`) that stands in the paragraph."""
