@@ -106,10 +106,10 @@ class LicenceModel:
     def examples(self, docs: DataFrame, notices: DataFrame) -> DataFrame:
         """(label, pairs, held_back, n): ordinary paragraphs, notices, and notices inside ordinary paragraphs, n of each."""
         lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("draw"), F.array_compact(word_pairs(F.col("text"))).alias("all"))
-        known = F.array_sort(F.array_intersect("all", F.array(*map(F.lit, self.pairs))))
+        known = F.when(F.size("all") > 0, F.array_sort(F.array_intersect("all", F.array(*map(F.lit, self.pairs)))))
         notice, held_back = F.pmod("draw", F.lit(len(self.notices))).cast("int"), F.pmod(F.shiftright("draw", 32), F.lit(5)) == 0
-        kinds = lines.where(F.size("all") > 0).groupBy(known.alias("pairs"), notice.alias("notice"), held_back.alias("held_back")).agg(F.count(F.lit(1)).cast("double").alias("n"))
-        plain = store(kinds.where(self.coverage(F.col("pairs")) < COVERAGE), "ordinary_paragraphs")
+        kinds = lines.groupBy(known.alias("pairs"), notice.alias("notice"), held_back.alias("held_back")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        plain = store(kinds.where(F.col("pairs").isNotNull() & (self.coverage(F.col("pairs")) < COVERAGE)), "ordinary_paragraphs")
         each = max(1.0, ALONE * (plain.agg(F.sum("n")).first()[0] or 0.0) / len(self.notices))
         own = F.element_at(F.create_map(*(x for i, f in enumerate(self.families) for x in (F.lit(f), F.lit(float(i))))), F.col("family")).alias("label")
         alone = notices.select(own, "pairs", F.lit(False).alias("held_back"), F.lit(each).alias("n"))
