@@ -6,6 +6,7 @@ import pytest
 
 from tidemark.operators import bars
 from tidemark.operators.bars import filled_series_from_raw
+from tidemark.operators.enrich import attach_factors
 from tidemark.operators.indicators import feature_frame_from_raw
 from tidemark.operators.targets import price_targets
 
@@ -32,3 +33,16 @@ def test_tasks_follow_the_number_of_ticks(spark, ticks, monkeypatch):
     for frame, rows in zip(frames, whole):
         assert rows and sorted(frame().collect()) == rows
         assert frame().rdd.getNumPartitions() == 30
+
+
+def test_feature_rows_stay_in_place_for_the_daily_factors(spark, ticks, capsys):
+    day = spark.createDataFrame([(dt.date(2024, 1, 25), 5)], "date date, liquidity_vol bigint")
+    features = feature_frame_from_raw(spark.read.parquet(f"{ticks}/price_ticks.parquet"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        attach_factors(features, day, day.withColumnRenamed("liquidity_vol", "players")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0]
