@@ -9,6 +9,7 @@ from tidemark.operators.bars import filled_series_from_raw
 from tidemark.operators.enrich import attach_factors
 from tidemark.operators.indicators import feature_frame_from_raw
 from tidemark.operators.targets import price_targets
+from tidemark.sources import ticks as tick_source
 
 
 @pytest.fixture
@@ -35,6 +36,18 @@ def test_tasks_follow_the_number_of_ticks(spark, ticks, monkeypatch):
         assert frame().rdd.getNumPartitions() == 30
 
 
+def test_ticks_are_dealt_out_before_they_are_sorted(spark, ticks, monkeypatch):
+    raw = spark.read.parquet(f"{ticks}/price_ticks.parquet")
+    later = raw.withColumn("received_at", tick_source.F.col("received_at") + tick_source.F.expr("interval 1 day"))
+    raw = raw.union(later)
+    frames = [tick_source.clean_ticks, tick_source.reject_counts]
+    whole = [sorted(f(raw).collect()) for f in frames]
+    assert len(whole[0]) == 1800
+    monkeypatch.setattr(tick_source, "ROWS_PER_TASK", 60)
+    assert [sorted(f(raw).collect()) for f in frames] == whole
+    assert tick_source.clean_ticks(raw).rdd.getNumPartitions() == 60
+
+
 def test_feature_rows_stay_in_place_for_the_daily_factors(spark, ticks, capsys):
     day = spark.createDataFrame([(dt.date(2024, 1, 25), 5)], "date date, liquidity_vol bigint")
     features = feature_frame_from_raw(spark.read.parquet(f"{ticks}/price_ticks.parquet"))
