@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.bars import BARS_CTE, SERIES_KEYS, bars_from_raw, daily_bars_from_clean, filled_series_from_raw
+from tidemark.operators.bars import BARS_CTE, SERIES_KEYS, bars_from_raw, daily_bars_from_clean, filled_series_from_raw, partition_by_series
 from tidemark.operators.indicators import INDICATOR_COLUMNS, INDICATORS_CTE, add_all_indicators, add_volatility
 from tidemark.session import read_table, utc_date
 from tidemark.sources.ticks import clean_ticks
@@ -174,7 +174,7 @@ def series_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     from tidemark.operators.indicators import feature_frame_of
 
     raw = read_table(spark, base_dir, "price_ticks")
-    bars = bars_from_raw(raw)
+    bars = partition_by_series(bars_from_raw(raw), raw.count())
     filled = filled_series_from_raw(raw)
     return series_profile_of(bars, filled, feature_frame_of(filled))
 
