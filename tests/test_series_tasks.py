@@ -7,7 +7,9 @@ import pytest
 from tidemark.operators import bars
 from tidemark.operators.bars import filled_series_from_raw
 from tidemark.operators.enrich import attach_factors
+from tidemark.operators.folds import labelled_train
 from tidemark.operators.indicators import feature_frame_from_raw
+from tidemark.operators.market import series_profile
 from tidemark.operators.targets import price_targets
 from tidemark.sources import ticks as tick_source
 
@@ -48,6 +50,15 @@ def test_ticks_are_dealt_out_before_they_are_sorted(spark, ticks, monkeypatch):
     assert tick_source.clean_ticks(raw).rdd.getNumPartitions() == 60
 
 
+def test_profiles_and_training_labels_follow_the_number_of_ticks(spark, ticks, monkeypatch):
+    frames = [lambda: series_profile(spark, ticks), lambda: labelled_train(spark, ticks, horizon=3)]
+    whole = [sorted(f().collect()) for f in frames]
+    monkeypatch.setattr(bars, "TICKS_PER_TASK", 60)
+    for frame, rows in zip(frames, whole):
+        assert rows and sorted(frame().collect()) == rows
+        assert frame().rdd.getNumPartitions() == 30
+
+
 def test_feature_rows_stay_in_place_for_the_daily_factors(spark, ticks, capsys):
     day = spark.createDataFrame([(dt.date(2024, 1, 25), 5)], "date date, liquidity_vol bigint")
     features = feature_frame_from_raw(spark.read.parquet(f"{ticks}/price_ticks.parquet"))
